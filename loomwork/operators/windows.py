@@ -185,3 +185,67 @@ def top_ranked(
     name = rank_col or "_rank"
     ranked = df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k)
     return ranked if rank_col else ranked.drop(name)
+
+
+def default_buckets(df: DataFrame, floor: int = 8) -> int:
+    """Bucket count for skew-safe windows: the session's shuffle partition count."""
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 200
+    return max(floor, n)
+
+
+def neighbor_value(
+    df: DataFrame,
+    keys: str | Sequence[str] | None,
+    order: str,
+    value: str,
+    bucket: Column,
+    previous: bool = True,
+    out: str = "neighbor",
+    exists_col: str = "_has_neighbor",
+) -> DataFrame:
+    """The value of the previous (or next) row of each group, skew-safe.
+
+    ``order`` must be unique within a group and ``bucket`` must not decrease along it.
+    Rows are windowed per (group, bucket); the first (last) row of a bucket takes its
+    neighbour from a carry row holding the last (first) row of the nearest non-empty
+    earlier (later) bucket, found over the small table of bucket ends. Adds ``out``
+    (NULL when the neighbour is missing or its value is NULL) and ``exists_col``.
+    """
+    keys = _list(keys)
+    v, o = F.col(value), F.col(order)
+    tagged = df.withColumn("_bucket", bucket)
+    pick = F.max_by if previous else F.min_by
+    ends = tagged.groupBy(*keys, "_bucket").agg(pick(v, o).alias("_end_v"))
+    bw = Window.partitionBy(*keys).orderBy("_bucket")
+    shift = F.lag if previous else F.lead
+    carries = ends.select(
+        *keys,
+        "_bucket",
+        shift("_end_v", 1).over(bw).alias("_cv"),
+        shift(F.lit(True), 1, False).over(bw).alias("_ch"),
+    )
+    data_cols = df.columns
+    data = tagged.select(
+        *data_cols, "_bucket", F.lit(False).alias("_carry"), v.alias("_v"), F.lit(True).alias("_h")
+    )
+    carry = carries.select(
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in data_cols if c not in keys],
+        *keys,
+        "_bucket",
+        F.lit(True).alias("_carry"),
+        F.col("_cv").cast(df.schema[value].dataType).alias("_v"),
+        F.col("_ch").alias("_h"),
+    )
+    # The carry row sorts first when looking back and last when looking ahead.
+    carry_pos = F.col("_carry").desc() if previous else F.col("_carry").asc()
+    w = Window.partitionBy(*keys, "_bucket").orderBy(carry_pos, o)
+    out_rows = data.unionByName(carry).select(
+        *data_cols,
+        "_carry",
+        shift("_v", 1).over(w).alias(out),
+        F.coalesce(shift("_h", 1).over(w), F.lit(False)).alias(exists_col),
+    )
+    return out_rows.where(~F.col("_carry")).drop("_carry")
