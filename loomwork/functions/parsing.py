@@ -72,3 +72,22 @@ def utc_date(ts: Column | str) -> Column:
 def round_money(c: Column | str, places: int = 2) -> Column:
     """Round an exact decimal half up and return it as a double."""
     return F.round(_col(c), places).cast("double")
+
+
+def rounded_quotient(total: Column | str, count: Column | str, places: int = 2) -> Column:
+    """``total / count`` rounded half up (away from zero) to ``places``, exactly.
+
+    ``total`` is a decimal with at most 8 fractional digits and ``count`` a positive
+    integer. The rounding is done in integer arithmetic, so no intermediate rounding
+    of the quotient can move a value across a half-way point. NULL when ``count`` is
+    0 or NULL. Returned as a double.
+    """
+    scale = 10**8
+    t = _col(total)
+    n = _col(count).cast("decimal(20,0)")
+    units = (t.cast("decimal(38,8)") * F.lit(scale)).cast("decimal(38,0)")
+    denom = n * F.lit(scale)
+    mult = F.lit(2 * 10**places)
+    q = F.floor((F.abs(units) * mult + denom) / (F.lit(2) * denom))
+    signed = F.when(units < 0, -q).otherwise(q)
+    return F.when(n > 0, (signed / F.lit(10**places)).cast("double"))
