@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from loomwork.functions.masking import mask_email, mask_phone
 from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
+from loomwork.operators.quality import first_failure as _first_failure
+from loomwork.operators.quality import write_validated as _write_validated
 from loomwork.operators.windows import running_totals, top_ranked
-from loomwork.session import read_table
+from loomwork.session import new_work_path, read_table
+from loomwork.sources.files import read_delimited, write_delimited
 
 LEDGER_DATE_FORMAT = "M/d/yyyy"
 
@@ -304,3 +307,86 @@ def heavy_hitter_customers(
         F.count(F.lit(1)).alias("rows_est")
     )
     return counts.where(F.col("rows_est") >= F.lit(share * total))
+
+
+VALID_TXN_TYPES = ("credit", "debit", "refund")
+
+
+def validate_ledger(df: DataFrame) -> tuple[DataFrame, list]:
+    """Ledger rows tagged with the first failed rule, and the typed projection of
+    passing rows (amount as decimal(18,2), day as a date, type normalised)."""
+    amount = F.round(amount_value("amount"), 2).try_cast("decimal(18,2)")
+    day = strict_date("txn_date", LEDGER_DATE_FORMAT)
+    kind = F.lower(strip_space("txn_type"))
+    checked = df.withColumns({"_amount": amount, "_day": day, "_kind": kind})
+    checked = checked.withColumn(
+        "_reason",
+        _first_failure(
+            [
+                ("missing customer", F.col("customer_no").isNotNull()),
+                ("bad amount", F.col("_amount").isNotNull()),
+                ("bad date", F.col("_day").isNotNull()),
+                ("bad type", F.col("_kind").isin(*VALID_TXN_TYPES)),
+            ]
+        ),
+    )
+    typed = [
+        "txn_id",
+        "customer_no",
+        "card_type",
+        F.col("_day").alias("txn_day"),
+        "category",
+        F.col("_kind").alias("txn_type"),
+        F.col("_amount").alias("amount"),
+        "posted_at",
+        "memo",
+    ]
+    return checked, typed
+
+
+def load_validated_ledger(
+    spark: SparkSession, df: DataFrame, valid_path: str, quarantine_path: str
+) -> DataFrame:
+    """Write valid typed ledger rows and the quarantine; return the valid table.
+
+    Raises when the two written tables do not add up to the input row count.
+    """
+    checked, typed = validate_ledger(df)
+    n_valid, n_bad = _write_validated(checked, typed, df.columns, valid_path, quarantine_path)
+    n_in = df.count()
+    if n_valid + n_bad != n_in:
+        raise RuntimeError(f"validation lost rows: {n_valid} + {n_bad} != {n_in}")
+    return spark.read.parquet(valid_path)
+
+
+def txn_load_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ledger rows that pass validation; failures go to a quarantine table."""
+    return load_validated_ledger(
+        spark,
+        ledger(spark, base),
+        new_work_path(spark, "ledger-valid"),
+        new_work_path(spark, "ledger-quarantine"),
+    )
+
+
+TXN_LOAD_VALIDATION_SQL = f"""
+WITH t AS (SELECT *, CAST(round({_AMOUNT_SQL}, 2) AS DECIMAL(18,2)) AS amt, {_DAY_SQL} AS day,
+                  lower(trim(txn_type)) AS kind FROM card_txns)
+SELECT txn_id, customer_no, card_type, day AS txn_day, category, kind AS txn_type, amt AS amount, posted_at, memo
+FROM t WHERE customer_no IS NOT NULL AND amt IS NOT NULL AND day IS NOT NULL AND kind IN ('credit', 'debit', 'refund')
+"""
+
+
+def export_ledger(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
+    """Append the ledger as comma-separated files with a header to ``out`` and return
+    the whole folder read back by header under the ledger's schema."""
+    write_delimited(df, out, sep=",", header=True, mode="append")
+    return read_delimited(spark, out, df.schema, sep=",", header=True, multiline=True)
+
+
+def delimited_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """One append of the ledger to a new CSV folder, read back."""
+    return export_ledger(spark, ledger(spark, base), new_work_path(spark, "ledger-csv"))
+
+
+DELIMITED_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM card_txns"
