@@ -1,0 +1,32 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+This module travels to the Python workers by value, so executors need only pandas
+and pyarrow, not this package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def first_extract_rows(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the rows of the first extract seen for a key, and nothing later.
+
+    The state holds that extract's number. Rows of the same extract that arrive in a
+    later micro-batch (for instance an exact re-send) are still emitted; rows of any
+    other extract are dropped. Extracts are expected to arrive in ascending order.
+    """
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    if state.exists:
+        first = state.get[0]
+    else:
+        first = int(rows["extract_batch"].min())
+        state.update((first,))
+    keep = rows[rows["extract_batch"] == first]
+    if len(keep):
+        yield keep
