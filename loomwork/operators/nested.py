@@ -31,8 +31,11 @@ class FlattenCollision(ValueError):
 
 
 def _valid_object(c: Column) -> Column:
+    # try_parse_json accepts a complete object followed by other text, so the text
+    # must also end where the object does.
     v = F.try_parse_json(c)
-    return v.isNotNull() & F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
+    ends = F.endswith(F.rtrim(c, F.lit(" \t\n\r")), F.lit("}"))
+    return v.isNotNull() & ends & F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
 
 
 def _needs_exact(c: Column) -> Column:
@@ -193,4 +196,5 @@ def member_present(c: Column | str, path: Sequence[str]) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     v = F.try_parse_json(col)
     got = F.try_variant_get(v, "$." + ".".join(path), "variant")
-    return F.coalesce(v.isNotNull() & got.isNotNull() & ~F.is_variant_null(got), F.lit(False))
+    ok = _valid_object(col) & got.isNotNull() & ~F.is_variant_null(got)
+    return F.coalesce(ok, F.lit(False))
