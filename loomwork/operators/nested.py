@@ -31,11 +31,11 @@ class FlattenCollision(ValueError):
 
 
 def _valid_object(c: Column) -> Column:
-    # try_parse_json accepts a complete object followed by other text, so the text
-    # must also end where the object does.
-    v = F.try_parse_json(c)
-    ends = F.endswith(F.rtrim(c, F.lit(" \t\n\r")), F.lit("}"))
-    return v.isNotNull() & ends & F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
+    # Text that parses and starts with "{" is an object. try_parse_json accepts a
+    # complete value followed by other text, so the text must also end with "}".
+    blank = F.lit(" \t\n\r")
+    braced = F.startswith(F.ltrim(c, blank), F.lit("{")) & F.endswith(F.rtrim(c, blank), F.lit("}"))
+    return braced & F.try_parse_json(c).isNotNull()
 
 
 def _needs_exact(c: Column) -> Column:
