@@ -23,7 +23,7 @@ from loomwork.sources.files import read_delimited, write_delimited
 
 LEDGER_DATE_FORMAT = "M/d/yyyy"
 
-# SQL fragments shared by the reference SQL below: the parsed amount and the strict day.
+# SQL fragments shared by the equivalent SQL below: the parsed amount and the strict day.
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
     "THEN CAST(trim(amount) AS DECIMAL(28,8)) END"
@@ -390,3 +390,59 @@ def delimited_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 DELIMITED_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM card_txns"
+
+
+def customer_monthly_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer and calendar month of the ledger: opening balance, credits (every
+    amount that is not a debit), debits, closing balance and row count.
+
+    Balances chain months with a window over the small per-month table (at most one
+    row per customer and month), never over ledger rows. Rows without a customer or
+    whose day does not parse strictly are left out; amounts are exact decimals
+    rounded half up on output.
+    """
+    df = ledger(spark, base).where(F.col("customer_no").isNotNull())
+    day = strict_date("txn_date", LEDGER_DATE_FORMAT)
+    amount = amount_value("amount")
+    is_debit = F.col("txn_type") == F.lit("debit")
+    monthly = (
+        df.where(day.isNotNull())
+        .groupBy("customer_no", F.trunc(day, "month").alias("month"))
+        .agg(
+            F.sum(F.when(~is_debit | F.col("txn_type").isNull(), amount)).alias("_credits"),
+            F.sum(F.when(is_debit, amount)).alias("_debits"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .withColumn(
+            "_net", F.coalesce("_credits", F.lit(0)) - F.coalesce("_debits", F.lit(0))
+        )
+    )
+    upto = Window.partitionBy("customer_no").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    closing = F.sum("_net").over(upto)
+    return monthly.select(
+        "customer_no",
+        "month",
+        round_money(closing - F.col("_net")).alias("opening_balance"),
+        round_money(F.coalesce("_credits", F.lit(0))).alias("credits"),
+        round_money(F.coalesce("_debits", F.lit(0))).alias("debits"),
+        round_money(closing).alias("closing_balance"),
+        "lines",
+    )
+
+
+CUSTOMER_MONTHLY_STATEMENT_SQL = f"""
+WITH t AS (SELECT customer_no, CAST(date_trunc('month', {_DAY_SQL}) AS DATE) AS month, txn_type,
+                  {_AMOUNT_SQL} AS amt FROM card_txns WHERE customer_no IS NOT NULL),
+m AS (SELECT customer_no, month,
+             coalesce(sum(CASE WHEN txn_type IS DISTINCT FROM 'debit' THEN amt END), 0) AS credits,
+             coalesce(sum(CASE WHEN txn_type = 'debit' THEN amt END), 0) AS debits, count(*) AS lines
+      FROM t WHERE month IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(credits - debits) OVER (PARTITION BY customer_no ORDER BY month
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closing FROM m)
+SELECT customer_no, month, CAST(round(closing - (credits - debits), 2) AS DOUBLE) AS opening_balance,
+       CAST(round(credits, 2) AS DOUBLE) AS credits, CAST(round(debits, 2) AS DOUBLE) AS debits,
+       CAST(round(closing, 2) AS DOUBLE) AS closing_balance, lines
+FROM c
+"""

@@ -29,7 +29,7 @@ from loomwork.session import new_work_path, read_table
 
 AS_OF = dt.date(2025, 7, 1)
 
-# DuckDB form of the strict dd-MM-yyyy start date, shared by the reference SQL below.
+# DuckDB form of the strict dd-MM-yyyy start date, shared by the equivalent SQL below.
 _START_SQL = (
     "CASE WHEN regexp_full_match(doj, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
     "THEN try_strptime(doj, '%d-%m-%Y')::DATE END"

@@ -66,7 +66,7 @@ SELECT lower(trim(status)) AS status, count(DISTINCT id) AS requests FROM api_re
 STREAM_FEVER_HOURLY_SQL = """
 WITH r AS (SELECT DISTINCT reading_id, hospital_code, date_time, temperature FROM fever_readings
            WHERE received_at <= date_time + INTERVAL 2 HOUR)
-SELECT hospital_code, timezone('UTC', date_trunc('hour', date_time)) AS window_start, count(*) AS readings,
+SELECT hospital_code, timezone('UTC', date_trunc('hour', timezone('UTC', date_time))) AS window_start, count(*) AS readings,
        max(CASE WHEN temperature BETWEEN 30.0 AND 45.0 THEN temperature END) AS max_temp
 FROM r GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns exactly the rows DuckDB computes from
+"""Every report that has an equivalent SQL statement returns exactly the rows DuckDB computes from
 the same Parquet tables (sf0.01 sample and the table copy with odd rows)."""
 
 from __future__ import annotations
