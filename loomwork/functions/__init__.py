@@ -5,6 +5,8 @@ from loomwork.functions.masking import mask_email, mask_phone, mask_text, regist
 from loomwork.functions.parsing import (
     AMOUNT_TYPE,
     amount_value,
+    round_money,
+    rounded_quotient,
     strict_date,
     strip_space,
     utc_date,
@@ -16,6 +18,8 @@ __all__ = [
     "mask_email",
     "mask_phone",
     "mask_text",
+    "round_money",
+    "rounded_quotient",
     "register_mask_functions",
     "strict_date",
     "strip_space",

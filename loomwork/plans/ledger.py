@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from loomwork.functions.masking import mask_email, mask_phone
 from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
-from loomwork.operators.quality import first_failure as _first_failure
-from loomwork.operators.quality import write_validated as _write_validated
+from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.windows import running_totals, top_ranked
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
@@ -321,7 +320,7 @@ def validate_ledger(df: DataFrame) -> tuple[DataFrame, list]:
     checked = df.withColumns({"_amount": amount, "_day": day, "_kind": kind})
     checked = checked.withColumn(
         "_reason",
-        _first_failure(
+        first_failure(
             [
                 ("missing customer", F.col("customer_no").isNotNull()),
                 ("bad amount", F.col("_amount").isNotNull()),
@@ -352,7 +351,7 @@ def load_validated_ledger(
     Raises when the two written tables do not add up to the input row count.
     """
     checked, typed = validate_ledger(df)
-    n_valid, n_bad = _write_validated(checked, typed, df.columns, valid_path, quarantine_path)
+    n_valid, n_bad = write_validated(checked, typed, df.columns, valid_path, quarantine_path)
     n_in = df.count()
     if n_valid + n_bad != n_in:
         raise RuntimeError(f"validation lost rows: {n_valid} + {n_bad} != {n_in}")
