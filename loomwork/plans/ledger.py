@@ -79,20 +79,23 @@ FROM card_txns GROUP BY customer_no
 
 
 def daily_signed_flow(spark: SparkSession, base: str) -> DataFrame:
-    """Per calendar day: credit total, debit total, net flow and row count."""
+    """Per calendar day: credit total, debit total, net flow and row count.
+
+    Rows whose day does not parse form one group that is dropped after aggregating,
+    so each text date is parsed once per row.
+    """
     df = ledger(spark, base)
-    day = strict_date("txn_date", LEDGER_DATE_FORMAT)
     amount = amount_value("amount")
     kind = F.col("txn_type")
     zero = F.lit(0).cast("decimal(28,8)")
     sums = (
-        df.where(day.isNotNull())
-        .groupBy(day.alias("day"))
+        df.groupBy(strict_date("txn_date", LEDGER_DATE_FORMAT).alias("day"))
         .agg(
             F.coalesce(F.sum(F.when(kind == "credit", amount)), zero).alias("_credit"),
             F.coalesce(F.sum(F.when(kind == "debit", amount)), zero).alias("_debit"),
             F.count(F.lit(1)).alias("rows"),
         )
+        .where(F.col("day").isNotNull())
     )
     return sums.select(
         "day",
@@ -116,7 +119,8 @@ FROM t WHERE day IS NOT NULL GROUP BY day
 
 
 def _debits_by_category(df: DataFrame) -> DataFrame:
-    """Debit rows with a customer, a category and an amount; category spellings merged."""
+    """Debit rows with a customer and a category; category spellings merged and the
+    amount parsed (NULL when missing). Filters on raw columns reach the scan."""
     return df.where(
         (F.col("txn_type") == "debit")
         & F.col("customer_no").isNotNull()
@@ -126,17 +130,24 @@ def _debits_by_category(df: DataFrame) -> DataFrame:
         "txn_date",
         F.lower(strip_space("category")).alias("category"),
         amount_value("amount").alias("amt"),
-    ).where(F.col("amt").isNotNull())
+    )
 
 
 def category_debit_by_month(spark: SparkSession, base: str) -> DataFrame:
-    """Debit spending per customer, calendar month and merged category."""
-    debits = _debits_by_category(ledger(spark, base)).withColumn(
-        "_day", strict_date("txn_date", LEDGER_DATE_FORMAT)
-    ).where(F.col("_day").isNotNull())
-    return debits.groupBy(
-        "customer_no", F.trunc("_day", "month").alias("month"), "category"
-    ).agg(round_money(F.sum("amt")).alias("spend"), F.count(F.lit(1)).alias("lines"))
+    """Debit spending per customer, calendar month and merged category.
+
+    Rows without an amount or a parseable day are dropped as groups after the
+    aggregation (counting only present amounts), so amounts and dates are parsed
+    once per row.
+    """
+    debits = _debits_by_category(ledger(spark, base))
+    month = F.trunc(strict_date("txn_date", LEDGER_DATE_FORMAT), "month")
+    grouped = debits.groupBy("customer_no", month.alias("month"), "category").agg(
+        F.sum("amt").alias("_spend"), F.count("amt").alias("lines")
+    )
+    return grouped.where(F.col("month").isNotNull() & (F.col("lines") > 0)).select(
+        "customer_no", "month", "category", round_money("_spend").alias("spend"), "lines"
+    )
 
 
 CATEGORY_DEBIT_BY_MONTH_SQL = f"""
@@ -150,8 +161,11 @@ FROM t WHERE amt IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 
 def top_categories_per_customer(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Each customer's ``k`` largest debit categories by spend, ties kept."""
-    spend = _debits_by_category(ledger(spark, base)).groupBy("customer_no", "category").agg(
-        F.sum("amt").alias("_spend")
+    spend = (
+        _debits_by_category(ledger(spark, base))
+        .groupBy("customer_no", "category")
+        .agg(F.sum("amt").alias("_spend"), F.count("amt").alias("_n"))
+        .where(F.col("_n") > 0)
     )
     ranked = top_ranked(spend, "customer_no", [F.col("_spend").desc()], k, rank_col="rank")
     return ranked.select(
@@ -281,9 +295,10 @@ def approx_amount_quantiles(
     ).select(
         F.lower(strip_space("category")).alias("category"),
         amount_value("amount").cast("double").alias("amt"),
-    ).where(F.col("amt").isNotNull())
+    )
     q = F.percentile_approx("amt", [0.5, 0.9, 0.99], accuracy)
-    return df.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    grouped = df.groupBy("category").agg(F.count("amt").alias("n"), q.alias("_q"))
+    return grouped.where(F.col("n") > 0).select(
         "category",
         "n",
         F.col("_q")[0].alias("p50"),
