@@ -16,6 +16,7 @@ from loomwork.functions.masking import mask_email, mask_phone
 from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
+from loomwork.operators.relational import dedupe_by_key, distinct_rows
 from loomwork.operators.windows import running_totals, top_ranked
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
@@ -187,7 +188,7 @@ FROM r WHERE rank <= 3
 
 def distinct_txns(spark: SparkSession, base: str) -> DataFrame:
     """The ledger without whole-row duplicates; corrections stay."""
-    return ledger(spark, base).distinct()
+    return distinct_rows(ledger(spark, base))
 
 
 DISTINCT_TXNS_SQL = "SELECT DISTINCT * FROM card_txns"
@@ -195,9 +196,7 @@ DISTINCT_TXNS_SQL = "SELECT DISTINCT * FROM card_txns"
 
 def txn_latest_by_id(spark: SparkSession, base: str) -> DataFrame:
     """One row per ledger id: the posting with the greatest ``posted_at``."""
-    df = ledger(spark, base)
-    w = Window.partitionBy("txn_id").orderBy(F.col("posted_at").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return dedupe_by_key(ledger(spark, base), "txn_id", [F.col("posted_at").desc()])
 
 
 TXN_LATEST_BY_ID_SQL = """

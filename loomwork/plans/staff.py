@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.parsing import strip_space
 from loomwork.operators.quality import first_failure, write_validated
+from loomwork.operators.relational import qualifying_groups
 from loomwork.operators.tenure import start_date, tenure_years
 from loomwork.operators.windows import (
     default_buckets,
@@ -71,10 +72,10 @@ SELECT emp_id, emp_name, {_TENURE_SQL} AS experience FROM employees WHERE {_TENU
 def depts_with_veterans_df(
     emps: DataFrame, depts: DataFrame, as_of: dt.date = AS_OF, years: int = 10
 ) -> DataFrame:
-    veterans = with_tenure(emps, as_of).where(
-        (F.col("experience") > years) & F.col("emp_id").isNotNull()
-    ).select("dept_id")
-    return depts.join(veterans, "dept_id", "left_semi").select("dept_id", "dept_name")
+    veteran = (F.col("experience") > years) & F.col("emp_id").isNotNull()
+    return qualifying_groups(depts, with_tenure(emps, as_of), "dept_id", veteran).select(
+        "dept_id", "dept_name"
+    )
 
 
 def depts_with_veterans(spark: SparkSession, base: str) -> DataFrame:

@@ -92,3 +92,29 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     balances = {r.customer_no: r.total_bal for r in jobs.net_balance_result(spark, sink).collect()}
     assert balances == {7: 10.0 - 4.0 - 4.0 + 1.0 - 4.0, None: None}
     assert spark.read.parquet(dsink).count() == 4
+
+
+def test_declared_schema_and_record_readers(spark):
+    from loomwork.operators.ratings import parse_rating_lines
+    from loomwork.sources.files import read_lines, read_records
+
+    folder = tempfile.mkdtemp(prefix="loomwork-text-")
+    # Made-up movie records and rating lines, for the test only.
+    with open(os.path.join(folder, "movies.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1~Alpha, Part 2 (1999)~Comedy|Drama\n2~Béta~\n3~~(none)\n")
+    movies = read_delimited(
+        spark, os.path.join(folder, "movies.txt"), "movieid string, title string, genres string",
+        sep="~", header=False,
+    )
+    assert sorted(map(tuple, movies.collect())) == [
+        ("1", "Alpha, Part 2 (1999)", "Comedy|Drama"), ("2", "Béta", None), ("3", None, "(none)"),
+    ]
+    ratings = os.path.join(folder, "ratings.txt")
+    with open(ratings, "w", encoding="utf-8") as fh:
+        fh.write('1::2::3::99\n4::5\n7::"8"::x\n')
+    as_records = read_records(spark, ratings, "userid string, movieid string, rating string", "::")
+    as_lines = parse_rating_lines(read_lines(spark, ratings), line="value")
+    assert sorted(map(tuple, as_records.collect()), key=str) == sorted(map(tuple, as_lines.collect()), key=str)
+    assert sorted(map(tuple, as_lines.collect()), key=str) == sorted(
+        [("1", "2", "3"), ("4", "5", None), ("7", '"8"', "x")], key=str
+    )
