@@ -17,6 +17,7 @@ from loomwork.functions.parsing import amount_value, round_money, strict_date, s
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.relational import dedupe_by_key, distinct_rows
+from loomwork.operators.skew import hot_key_values
 from loomwork.operators.windows import running_totals, top_ranked
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
@@ -238,21 +239,29 @@ def customer_statement(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+HOT_CUSTOMER_SHARE = 0.001
+
+
 def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
     """Running signed balance on each ledger row, per customer in posting order.
 
-    Buckets are clock hours of ``posted_at``, so the hot customer's history is split
-    into many independent window partitions chained by carried totals.
+    Customers holding at least 0.1% of the ledger (at most a thousand, so the list is
+    small by construction) are cut into clock-hour buckets chained by carried totals;
+    every other customer is one bucket. No customer's history is windowed in a single
+    task, and the carry table stays about one row per customer.
     """
-    df = ledger(spark, base).where(F.col("customer_no").isNotNull()).select(
+    src = ledger(spark, base)
+    hot = hot_key_values(src, "customer_no", HOT_CUSTOMER_SHARE)
+    df = src.where(F.col("customer_no").isNotNull()).select(
         "txn_id",
         "customer_no",
         "posted_at",
         signed_amount("txn_type", amount_value("amount")).alias("_signed"),
     )
     hour = F.floor(F.unix_micros("posted_at") / F.lit(3_600_000_000))
+    bucket = F.when(F.col("customer_no").isin(hot), hour).otherwise(F.lit(0))
     running = running_totals(
-        df, "customer_no", ["posted_at", "txn_id"], "_signed", hour, sum_col="_running"
+        df, "customer_no", ["posted_at", "txn_id"], "_signed", bucket, sum_col="_running"
     )
     return running.select(
         "txn_id",
