@@ -142,8 +142,11 @@ def group_total(df: DataFrame, keys: str | Sequence[str], value: str, out: str)
     unordered window, so the large side is aggregated with map-side combining.
     """
     keys = _list(keys)
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(out))
-    cond = [df[k].eqNullSafe(totals[k]) for k in keys]
+    names = [f"_key{i}" for i in range(len(keys))]
+    totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(
+        F.sum(value).alias(out)
+    )
+    cond = [df[k].eqNullSafe(totals[n]) for k, n in zip(keys, names)]
     return df.join(totals, cond, "left").select(df["*"], totals[out])
 
 
