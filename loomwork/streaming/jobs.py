@@ -5,19 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from loomwork.functions.parsing import amount_value, round_money, strip_space
 from loomwork.operators.ledger import signed_amount
-from loomwork.sources.incremental import latest_per_key
-from loomwork.streaming import state as state_fns
-
-cloudpickle.register_pickle_by_value(state_fns)
+from loomwork.sources.incremental import incremental_load, latest_per_key
 
 LATE_AFTER = "2 hours"
 PLAUSIBLE_LOW, PLAUSIBLE_HIGH = 30.0, 45.0
@@ -157,20 +152,27 @@ def fever_hourly_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------------ hospital report ingest
 
+REPORT_KEYS = ("hospital_code", "report_date")
 
-def hospital_ingest_stream(src: DataFrame) -> DataFrame:
-    """Rows of the first extract per (hospital, day) key, via per-key state."""
-    schema = src.schema
-    return src.groupBy("hospital_code", "report_date").applyInPandasWithState(
-        state_fns.first_extract_rows,
-        outputStructType=schema,
-        stateStructType="first_batch int",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+def hospital_ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink running the insert-only load on each micro-batch: rows
+    of keys not yet in the Parquet target, earliest extract per new key. The target
+    itself is the state, so a micro-batch replayed after a restart finds its keys
+    already there and writes nothing."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        incremental_load(batch, sink, list(REPORT_KEYS), batch_col="extract_batch", fmt="parquet")
+
+    return write
 
 
 def start_hospital_ingest(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    """Append first-extract rows to a Parquet folder; the file sink's commit log and
-    the checkpoint make restarts write no row twice."""
-    return _start(hospital_ingest_stream(src), "append", checkpoint, sink, False, available_now)
+    """Append first-extract hospital reports to an append-only Parquet folder.
+
+    Extracts are expected in ascending order: a lower extract arriving after a higher
+    one for the same key cannot be taken back from an append-only target.
+    """
+    w = src.writeStream.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.foreachBatch(hospital_ingest_writer(sink)).start()

@@ -118,3 +118,25 @@ def test_declared_schema_and_record_readers(spark):
     assert sorted(map(tuple, as_lines.collect()), key=str) == sorted(
         [("1", "2", "3"), ("4", "5", None), ("7", '"8"', "x")], key=str
     )
+
+
+def test_hospital_ingest_stream_restarts_without_duplicates(spark):
+    work = tempfile.mkdtemp(prefix="loomwork-ingest-")
+    src, ckpt, sink = (os.path.join(work, x) for x in ("src", "ckpt", "sink"))
+    schema = "hospital_code string, report_date date, city string, beds_total int, admitted int, fever_cases int, extract_batch int"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    # Made-up daily reports, for the test only.
+    first = [("H1", d1, "X", 10, 1, 0, 1), ("H1", d1, "X", 10, 1, 0, 1), (None, d1, "Y", 5, 1, None, 1)]
+    later = [("H1", d1, "X", 10, 9, 9, 2), ("H1", d2, "X", 10, 2, 1, 2), (None, d1, "Y", 5, 7, 7, 2)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "p1"))
+
+    def run():
+        stream = jobs.file_stream(spark, src + "/*", spark.read.parquet(os.path.join(src, "p1")).schema)
+        jobs.run_to_end(jobs.start_hospital_ingest(stream, ckpt, sink))
+
+    run()
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(os.path.join(src, "p2"))
+    run()
+    run()
+    got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=str)
+    assert got == sorted(first + [later[1]], key=str)
