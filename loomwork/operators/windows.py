@@ -68,55 +68,55 @@ def running_totals(
     if reverse:
         order_cols = [o.desc_nulls_last() for o in order_cols]
     v = F.col(value)
-    tagged = df.withColumn("_bucket", bucket)
+    tagged = df.withColumn("_w_bucket", bucket)
 
     # Per-(group, bucket) totals; a tiny table after partial aggregation.
-    totals = tagged.groupBy(*keys, "_bucket").agg(
-        F.sum(v).alias("_bsum"), F.count(v).alias("_bcnt")
+    totals = tagged.groupBy(*keys, "_w_bucket").agg(
+        F.sum(v).alias("_w_bsum"), F.count(v).alias("_w_bcnt")
     )
-    border = F.col("_bucket").desc() if reverse else F.col("_bucket").asc()
+    border = F.col("_w_bucket").desc() if reverse else F.col("_w_bucket").asc()
     before = (
         Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     )
     carries = totals.select(
         *keys,
-        "_bucket",
-        F.sum("_bsum").over(before).alias("_carry_sum"),
-        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_carry_cnt"),
+        "_w_bucket",
+        F.sum("_w_bsum").over(before).alias("_w_carry_sum"),
+        F.coalesce(F.sum("_w_bcnt").over(before), F.lit(0)).alias("_w_carry_cnt"),
     )
 
     # Carry rows sort before the data rows of their bucket and hold the earlier totals.
     data_cols = df.columns
     data = tagged.select(
         *data_cols,
-        "_bucket",
-        F.lit(False).alias("_carry"),
-        v.alias("_v"),
-        F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_c"),
+        "_w_bucket",
+        F.lit(False).alias("_w_carry"),
+        v.alias("_w_v"),
+        F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_w_c"),
     )
     carry = carries.select(
         *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in data_cols if c not in keys],
         *keys,
-        "_bucket",
-        F.lit(True).alias("_carry"),
-        F.col("_carry_sum").alias("_v"),
-        F.col("_carry_cnt").cast("long").alias("_c"),
+        "_w_bucket",
+        F.lit(True).alias("_w_carry"),
+        F.col("_w_carry_sum").alias("_w_v"),
+        F.col("_w_carry_cnt").cast("long").alias("_w_c"),
     )
     both = data.unionByName(carry)
     w = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.col("_carry").desc(), *order_cols)
+        Window.partitionBy(*keys, "_w_bucket")
+        .orderBy(F.col("_w_carry").desc(), *order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = both.select(
         *data_cols,
-        "_carry",
-        F.sum("_v").over(w).alias(sum_col),
-        F.sum("_c").over(w).alias("_rc"),
-    ).where(~F.col("_carry"))
+        "_w_carry",
+        F.sum("_w_v").over(w).alias(sum_col),
+        F.sum("_w_c").over(w).alias("_w_rc"),
+    ).where(~F.col("_w_carry"))
     cols = [*data_cols, sum_col]
     if count_col:
-        out = out.withColumn(count_col, F.col("_rc"))
+        out = out.withColumn(count_col, F.col("_w_rc"))
         cols.append(count_col)
     return out.select(*cols)
 
@@ -219,36 +219,67 @@ def neighbor_value(
     """
     keys = _list(keys)
     v, o = F.col(value), F.col(order)
-    tagged = df.withColumn("_bucket", bucket)
+    tagged = df.withColumn("_w_bucket", bucket)
     pick = F.max_by if previous else F.min_by
-    ends = tagged.groupBy(*keys, "_bucket").agg(pick(v, o).alias("_end_v"))
-    bw = Window.partitionBy(*keys).orderBy("_bucket")
+    ends = tagged.groupBy(*keys, "_w_bucket").agg(pick(v, o).alias("_w_end_v"))
+    bw = Window.partitionBy(*keys).orderBy("_w_bucket")
     shift = F.lag if previous else F.lead
     carries = ends.select(
         *keys,
-        "_bucket",
-        shift("_end_v", 1).over(bw).alias("_cv"),
-        shift(F.lit(True), 1, False).over(bw).alias("_ch"),
+        "_w_bucket",
+        shift("_w_end_v", 1).over(bw).alias("_w_cv"),
+        shift(F.lit(True), 1, False).over(bw).alias("_w_ch"),
     )
     data_cols = df.columns
     data = tagged.select(
-        *data_cols, "_bucket", F.lit(False).alias("_carry"), v.alias("_v"), F.lit(True).alias("_h")
+        *data_cols, "_w_bucket", F.lit(False).alias("_w_carry"), v.alias("_w_v"), F.lit(True).alias("_w_h")
     )
     carry = carries.select(
         *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in data_cols if c not in keys],
         *keys,
-        "_bucket",
-        F.lit(True).alias("_carry"),
-        F.col("_cv").cast(df.schema[value].dataType).alias("_v"),
-        F.col("_ch").alias("_h"),
+        "_w_bucket",
+        F.lit(True).alias("_w_carry"),
+        F.col("_w_cv").cast(df.schema[value].dataType).alias("_w_v"),
+        F.col("_w_ch").alias("_w_h"),
     )
     # The carry row sorts first when looking back and last when looking ahead.
-    carry_pos = F.col("_carry").desc() if previous else F.col("_carry").asc()
-    w = Window.partitionBy(*keys, "_bucket").orderBy(carry_pos, o)
+    carry_pos = F.col("_w_carry").desc() if previous else F.col("_w_carry").asc()
+    w = Window.partitionBy(*keys, "_w_bucket").orderBy(carry_pos, o)
     out_rows = data.unionByName(carry).select(
         *data_cols,
-        "_carry",
-        shift("_v", 1).over(w).alias(out),
-        F.coalesce(shift("_h", 1).over(w), F.lit(False)).alias(exists_col),
+        "_w_carry",
+        shift("_w_v", 1).over(w).alias(out),
+        F.coalesce(shift("_w_h", 1).over(w), F.lit(False)).alias(exists_col),
     )
-    return out_rows.where(~F.col("_carry")).drop("_carry")
+    return out_rows.where(~F.col("_w_carry")).drop("_w_carry")
+
+
+def expand_copies(
+    df: DataFrame,
+    count_col: str,
+    index_col: str = "_copy",
+    chunk: int = 100_000,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per copy: each row is repeated ``count_col`` times with ``index_col``
+    numbering the copies 1..count.
+
+    Rows with at most ``chunk`` copies are expanded where they are. Larger rows are
+    first cut into chunks of ``chunk`` copies, the chunks are hash-distributed (by
+    ``spread_by`` and the chunk number) and expanded there, so one huge group of
+    copies is generated by many tasks.
+    """
+    c = F.col(count_col).cast("long")
+    one = F.lit(1).cast("long")
+    size = F.lit(chunk).cast("long")
+    small = df.where(c <= size).select("*", F.explode(F.sequence(one, c)).alias(index_col))
+    big = df.where(c > size)
+    chunks = big.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c - one) / size))).alias("_chunk")
+    ).repartition(*[F.col(k) for k in spread_by], F.col("_chunk"))
+    first = F.col("_chunk") * size + one
+    last = F.least(c, (F.col("_chunk") + one) * size)
+    ranges = chunks.select(
+        *df.columns, F.explode(F.sequence(first, last)).alias(index_col)
+    )
+    return small.unionByName(ranges)

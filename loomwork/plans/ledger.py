@@ -18,7 +18,7 @@ from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums,
 from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.relational import dedupe_by_key, distinct_rows
 from loomwork.operators.skew import hot_key_values
-from loomwork.operators.windows import running_totals, top_ranked
+from loomwork.operators.windows import expand_copies, running_totals, top_ranked
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
 
@@ -245,30 +245,42 @@ HOT_CUSTOMER_SHARE = 0.001
 def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
     """Running signed balance on each ledger row, per customer in posting order.
 
-    Customers holding at least 0.1% of the ledger (at most a thousand, so the list is
-    small by construction) are cut into clock-hour buckets chained by carried totals;
-    every other customer is one bucket. No customer's history is windowed in a single
-    task, and the carry table stays about one row per customer.
+    Copies (rows equal in posting time and id) are collapsed to one row with a count
+    by a map-side combined aggregation, so a large group of copies is never sorted in
+    one task. Customers holding at least 0.1% of the ledger (at most a thousand, so
+    the list is small by construction) are cut into clock-hour buckets chained by
+    carried totals; every other customer is one bucket. Each collapsed row is then
+    expanded back to its copies, the k-th copy adding k times the amount; large groups
+    of copies are expanded by many tasks.
     """
     src = ledger(spark, base)
     hot = hot_key_values(src, "customer_no", HOT_CUSTOMER_SHARE)
-    df = src.where(F.col("customer_no").isNotNull()).select(
-        "txn_id",
-        "customer_no",
-        "posted_at",
-        signed_amount("txn_type", amount_value("amount")).alias("_signed"),
+    signed = signed_amount("txn_type", amount_value("amount"))
+    collapsed = (
+        src.where(F.col("customer_no").isNotNull())
+        .groupBy("customer_no", "posted_at", "txn_id", signed.alias("_signed"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_v", F.col("_signed") * F.col("_copies"))
     )
     hour = F.floor(F.unix_micros("posted_at") / F.lit(3_600_000_000))
     bucket = F.when(F.col("customer_no").isin(hot), hour).otherwise(F.lit(0))
     running = running_totals(
-        df, "customer_no", ["posted_at", "txn_id"], "_signed", bucket, sum_col="_running"
+        collapsed, "customer_no", ["posted_at", "txn_id"], "_v", bucket,
+        sum_col="_end", count_col="_present",
+    )
+    # The running sum just before this group: NULL when no amount came earlier.
+    here = F.when(F.col("_v").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    before = F.when(F.col("_present") - here > 0, F.col("_end") - F.coalesce("_v", F.lit(0)))
+    copies = expand_copies(running.withColumn("_before", before), "_copies", "_k", spread_by=["customer_no"])
+    at_copy = F.when(F.col("_signed").isNull(), F.col("_before")).otherwise(
+        F.coalesce("_before", F.lit(0)) + F.col("_signed") * F.col("_k")
     )
-    return running.select(
+    return copies.select(
         "txn_id",
         "customer_no",
         "posted_at",
         F.col("_signed").cast("double").alias("signed_amount"),
-        round_money("_running").alias("running_balance"),
+        round_money(at_copy).alias("running_balance"),
     )
 
 

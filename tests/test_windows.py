@@ -65,5 +65,42 @@ def test_global_running_total_has_no_single_partition_exchange(spark):
     # Only the per-bucket totals (one row per bucket) may meet in one partition.
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[_bucket" in lines[i + 1]
-    assert any("Exchange hashpartitioning(_bucket" in line for line in lines)
+            assert "HashAggregate(keys=[_w_bucket" in lines[i + 1]
+    assert any("Exchange hashpartitioning(_w_bucket" in line for line in lines)
+
+
+def test_expand_copies_numbers_every_copy(spark):
+    from loomwork.operators.windows import expand_copies
+
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 50)], "k string, n long")
+    out = expand_copies(df, "n", "i", chunk=7, spread_by=["k"]).collect()
+    got = sorted((r.k, r.i) for r in out)
+    want = sorted((k, i) for k, n in [("a", 1), ("b", 7), ("c", 8), ("d", 50)] for i in range(1, n + 1))
+    assert got == want
+
+
+def test_running_balance_with_a_large_group_of_copies(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from loomwork.plans import ledger
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up ledger rows, for the test only: one posting re-sent 250 times.
+    rows = [(1, 7, "c", "1/1/2024", "x", "credit", "5.00", t0, None)] * 250
+    rows += [
+        (2, 7, "c", "1/1/2024", "x", "debit", "2.50", t0 + dt.timedelta(minutes=1), None),
+        (3, 7, "c", "1/1/2024", "x", "credit", "n/a", t0 - dt.timedelta(minutes=1), None),
+        (4, 8, "c", "1/1/2024", "x", None, "1.00", t0, None),
+        (5, None, "c", "1/1/2024", "x", "credit", "9.00", t0, None),
+    ]
+    schema = ("txn_id long, customer_no long, card_type string, txn_date string, category string, "
+              "txn_type string, amount string, posted_at timestamp, memo string")
+    base = tempfile.mkdtemp(prefix="loomwork-ledger-")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, "card_txns.parquet"))
+    got = sorted(tuple(r) for r in ledger.running_customer_balance(spark, base).collect())
+    want = [(3, 7, t0 - dt.timedelta(minutes=1), None, None)]
+    want += [(1, 7, t0, 5.0, 5.0 * k) for k in range(1, 251)]
+    want += [(2, 7, t0 + dt.timedelta(minutes=1), -2.5, 1247.5), (4, 8, t0, 1.0, 1.0)]
+    assert got == sorted(want)
