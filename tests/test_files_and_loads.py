@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from loomwork.sources.files import read_delimited, write_delimited
 from loomwork.sources.incremental import VersionedTable, incremental_load, read_csv_target
