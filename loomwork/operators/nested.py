@@ -15,11 +15,22 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    ByteType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loomwork.functions import jsontext
 from loomwork.functions.jsontext import NONCANONICAL_JSON, member_text, path_texts
-from loomwork.session import new_work_path
 
 # The row helpers travel to the Python workers by value, so executors need only
 # pandas and pyarrow, not this package.
@@ -115,24 +126,78 @@ def json_expand(df: DataFrame, col: str, schema: StructType, member: str | None
 def infer_json_schema(df: DataFrame, col: str) -> StructType:
     """One schema merged from every non-NULL value of ``col`` that is a JSON object.
 
-    The values are written as text lines to the shared work folder and read back by
-    Spark's JSON source, which infers and merges types on the executors (integers as
-    bigint, other numbers as double, mixed kinds as string, names case-sensitive).
-    Raw line breaks in valid JSON can only be white space, so they become spaces.
+    Each task folds its documents' shapes with ``schema_of_variant_agg`` and the
+    partial shapes merge like any aggregate, so no copy of the column is staged and
+    nothing but the small merged shape reaches the driver. The variant shape is then
+    mapped to the usual JSON typing: integers as bigint, other numbers as double,
+    values of mixed kinds (and members that are always null) as text, arrays and
+    objects as arrays and structs. Names are case-sensitive.
     """
-    spark = df.sparkSession
-    path = new_work_path(spark, "json-infer")
     c = F.col(col)
-    lines = df.where(_valid_object(c)).select(F.regexp_replace(c, "[\\r\\n]", " ").alias("value"))
-    lines.write.mode("errorifexists").text(path)
-    # Member names are case-sensitive: Longitude and longitude are different fields.
+    shape = df.where(_valid_object(c)).agg(F.schema_of_variant_agg(F.try_parse_json(c))).first()[0]
+    if not shape or not shape.startswith("OBJECT"):
+        return StructType([])
+    ddl = _variant_shape_to_ddl(shape)
+    spark = df.sparkSession
     prior = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        inferred = spark.read.option("mode", "DROPMALFORMED").json(path).schema
+        parsed = spark.sql(f"SELECT CAST(NULL AS {ddl}) AS shape").schema["shape"].dataType
     finally:
         spark.conf.set("spark.sql.caseSensitive", prior)
-    return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    return _json_types(parsed)
+
+
+# Type words of a variant shape and their replacements in a Spark type string.
+_SHAPE_WORDS = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+
+
+def _variant_shape_to_ddl(shape: str) -> str:
+    """Rename variant type words outside back-quoted names."""
+    out, i = [], 0
+    while i < len(shape):
+        ch = shape[i]
+        if ch == "`":
+            j = i + 1
+            while j < len(shape):
+                if shape[j] == "`" and shape[j + 1 : j + 2] == "`":
+                    j += 2
+                    continue
+                if shape[j] == "`":
+                    break
+                j += 1
+            out.append(shape[i : j + 1])
+            i = j + 1
+        elif ch.isalpha():
+            j = i
+            while j < len(shape) and (shape[j].isalnum() or shape[j] == "_"):
+                j += 1
+            word = shape[i:j]
+            # A word followed by ':' is a member name, not a type.
+            is_name = shape[j : j + 1] == ":"
+            out.append(word if is_name else _SHAPE_WORDS.get(word, word))
+            i = j
+        else:
+            out.append(ch)
+            i += 1
+    return "".join(out)
+
+
+def _json_types(t):
+    """Fractional decimals become double; integral decimals that fit become bigint."""
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _json_types(f.dataType), True) for f in t.fields])
+    if isinstance(t, ArrayType):
+        return ArrayType(_json_types(t.elementType), True)
+    if isinstance(t, DecimalType):
+        if t.scale > 0:
+            return DoubleType()
+        return LongType() if t.precision <= 18 else t
+    if isinstance(t, (IntegerType, ShortType, ByteType)):
+        return LongType()
+    if isinstance(t, FloatType):
+        return DoubleType()
+    return t
 
 
 def _leaves(st: StructType, prefix: tuple[str, ...]) -> list[tuple[tuple[str, ...], StructField]]:
