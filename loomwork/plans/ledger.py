@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.masking import mask_email, mask_phone
 from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space
+from loomwork.plans.contacts import duck_email_mask
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.relational import dedupe_by_key, distinct_rows
@@ -239,6 +240,19 @@ def customer_statement(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+CUSTOMER_STATEMENT_SQL = f"""
+WITH b AS (SELECT customer_no, count(*) AS n,
+                  round(sum(CASE WHEN txn_type = 'debit' THEN -({_AMOUNT_SQL}) ELSE {_AMOUNT_SQL} END), 2) AS bal
+           FROM card_txns WHERE customer_no IS NOT NULL GROUP BY customer_no)
+SELECT c.customer_no, trim(c.customer_name) AS customer_name, {duck_email_mask('c.email')} AS masked_email,
+       coalesce(CASE WHEN length(c.mobile) <= 2 THEN c.mobile
+                     ELSE left(c.mobile, 1) || repeat('*', length(c.mobile) - 2) || right(c.mobile, 1) END,
+                'No Value') AS masked_mobile,
+       coalesce(b.n, 0) AS txn_count, CAST(b.bal AS DOUBLE) AS total_bal
+FROM contacts c LEFT JOIN b ON c.customer_no = b.customer_no
+"""
+
+
 HOT_CUSTOMER_SHARE = 0.001
 
 
