@@ -139,3 +139,36 @@ def test_hospital_ingest_stream_restarts_without_duplicates(spark):
     run()
     got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=str)
     assert got == sorted(first + [later[1]], key=str)
+
+
+def test_status_and_hourly_streams_equal_batch_answers_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="loomwork-streams-")
+    src = os.path.join(work, "src")
+    t0 = dt.datetime(2024, 1, 1, 10, 15)
+    # Made-up request rows and readings, for the test only.
+    req_schema = "id long, req_date string, status string, request string"
+    reqs1 = [(1, "2024-01-01", "Success", None), (1, "2024-01-01", "Success", None), (2, None, None, "{}")]
+    reqs2 = [(3, "2024-01-02", "success ", None), (1, "2024-01-01", "Success", None), (4, "x", "Timeout", None)]
+    read_schema = "reading_id long, patient_id long, hospital_code string, date_time timestamp, temperature double, received_at timestamp"
+    reads1 = [(1, 1, "H", t0, 38.5, t0), (1, 1, "H", t0, 38.5, t0), (2, 2, "H", t0, 99.9, t0)]
+    reads2 = [(3, 3, "H", t0, 37.0, t0 + dt.timedelta(hours=3)), (4, 4, "H", t0 + dt.timedelta(hours=1), None, t0)]
+    parts = {"req": (req_schema, reqs1, reqs2), "read": (read_schema, reads1, reads2)}
+    for name, (schema, first, _) in parts.items():
+        spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, name, "p1"))
+
+    def run_all():
+        for name, start in (("req", jobs.start_request_status_counts), ("read", jobs.start_fever_hourly)):
+            folder = os.path.join(src, name)
+            schema = spark.read.parquet(os.path.join(folder, "p1")).schema
+            stream = jobs.file_stream(spark, folder + "/*", schema)
+            jobs.run_to_end(start(stream, os.path.join(work, name + "-ckpt"), os.path.join(work, name + "-sink")))
+
+    run_all()
+    for name, (schema, _, second) in parts.items():
+        spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, name, "p2"))
+    run_all()
+    run_all()
+    status = {r.status: r.requests for r in jobs.request_status_result(spark, os.path.join(work, "req-sink")).collect()}
+    assert status == {"success": 2, None: 1, "timeout": 1}
+    hourly = sorted(tuple(r) for r in jobs.fever_hourly_result(spark, os.path.join(work, "read-sink")).collect())
+    assert hourly == [("H", dt.datetime(2024, 1, 1, 10), 2, 38.5), ("H", dt.datetime(2024, 1, 1, 11), 1, None)]
