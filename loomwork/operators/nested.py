@@ -49,6 +49,11 @@ def _valid_object(c: Column) -> Column:
     return braced & F.try_parse_json(c).isNotNull()
 
 
+def _json_path(path: Sequence[str]) -> str:
+    """A JSON path addressing members by exact name, dots and spaces included."""
+    return "$" + "".join("['" + step.replace("'", "\\'") + "']" for step in path)
+
+
 def _needs_exact(c: Column) -> Column:
     return c.rlike(NONCANONICAL_JSON)
 
@@ -63,7 +68,7 @@ def json_member(df: DataFrame, col: str, key: str, out: str) -> DataFrame:
         return texts.map(lambda t: None if t is None else member_text(t, key))
 
     c = F.col(col)
-    builtin = F.get_json_object(c, "$." + key)
+    builtin = F.get_json_object(c, _json_path([key]))
     exact = exact_member(F.when(_needs_exact(c), c))
     value = F.when(_valid_object(c), F.when(_needs_exact(c), exact).otherwise(builtin))
     cols = [value.alias(out) if name == col else F.col(name) for name in df.columns]
@@ -260,6 +265,6 @@ def member_present(c: Column | str, path: Sequence[str]) -> Column:
     JSON null."""
     col = F.col(c) if isinstance(c, str) else c
     v = F.try_parse_json(col)
-    got = F.try_variant_get(v, "$." + ".".join(path), "variant")
+    got = F.try_variant_get(v, _json_path(path), "variant")
     ok = _valid_object(col) & got.isNotNull() & ~F.is_variant_null(got)
     return F.coalesce(ok, F.lit(False))

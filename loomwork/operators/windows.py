@@ -28,7 +28,8 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int, rel_error: float = 0.
 
     Runs one pass over the single column to find at most ``buckets - 1`` cut points
     (a bounded list), then numbers values by a balanced comparison tree, a pure
-    expression that stays in generated code.
+    expression that stays in generated code. NULL sorts first, as in an ascending
+    order, so it gets bucket -1.
     """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(col, probs, rel_error))) if buckets > 1 else []
@@ -42,8 +43,8 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int, rel_error: float = 0.
         return F.when(c < F.lit(cuts[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
 
     if not cuts:
-        return F.lit(0)
-    return F.coalesce(tree(0, len(cuts)), F.lit(-1))
+        return F.when(c.isNull(), F.lit(-1)).otherwise(F.lit(0))
+    return F.when(c.isNull(), F.lit(-1)).otherwise(tree(0, len(cuts)))
 
 
 def running_totals(
