@@ -27,6 +27,7 @@ from loomwork.operators.windows import (
     top_ranked,
 )
 from loomwork.session import new_work_path, read_table
+from loomwork.sources.sql import register_views
 
 AS_OF = dt.date(2025, 7, 1)
 
@@ -191,8 +192,7 @@ def staff_sql_reports(
 ) -> dict[str, DataFrame]:
     """Register the tables as views ``employees`` and ``departments`` and run the four
     staff reports as SQL text over them."""
-    emps.createOrReplaceTempView("employees")
-    depts.createOrReplaceTempView("departments")
+    register_views(employees=emps, departments=depts)
     return {
         name: spark.sql(text.format(as_of=as_of.isoformat()))
         for name, text in STAFF_REPORTS_SPARK_SQL.items()

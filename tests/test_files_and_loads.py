@@ -172,3 +172,15 @@ def test_status_and_hourly_streams_equal_batch_answers_across_restarts(spark):
     assert status == {"success": 2, None: 1, "timeout": 1}
     hourly = sorted(tuple(r) for r in jobs.fever_hourly_result(spark, os.path.join(work, "read-sink")).collect())
     assert hourly == [("H", dt.datetime(2024, 1, 1, 10), 2, 38.5), ("H", dt.datetime(2024, 1, 1, 11), 1, None)]
+
+
+def test_single_file_write_and_sql_over_named_tables(spark):
+    from loomwork.sources.sql import sql_over
+
+    df = spark.createDataFrame(TRICKY, SCHEMA).repartition(3)
+    out = tempfile.mkdtemp(prefix="loomwork-one-")
+    write_delimited(df, out, sep="|", header=True, files=1)
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+    back = read_delimited(spark, out, df.schema, sep="|", multiline=True)
+    got = sql_over(spark, "SELECT count(*) AS n, count(a) AS a FROM made_up_rows", made_up_rows=back).first()
+    assert (got.n, got.a) == (4, 3)
