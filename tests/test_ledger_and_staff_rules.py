@@ -37,3 +37,27 @@ def test_first_joiners_keep_ties_and_all_null_groups(spark):
     assert got == [(1, "ann", "One"), (2, "bo", "One"), (5, "ed", "Two"), (6, "fi", "Two")]
     vets = {r.emp_id: r.experience for r in tenure_over_ten_df(emps).collect()}
     assert vets == {1: 25, 2: 25, 4: 24, 7: 35, 8: 35}
+
+
+def test_staff_reports_as_sql_equal_dataframe_reports(spark, data_dir):
+    import os
+
+    from loomwork.plans import staff
+    from tests.compare import bag
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_dir, folder)
+        emps, depts = staff.employees(spark, base), staff.departments(spark, base)
+        via_sql = staff.staff_sql_reports(spark, emps, depts)
+        via_df = {
+            "tenure_over_ten": staff.tenure_over_ten_df(emps),
+            "depts_with_veterans": staff.depts_with_veterans_df(emps, depts),
+            "longest_serving_per_dept": staff.longest_serving_df(emps, depts),
+            "dept_member_names": staff.dept_member_names_df(emps),
+        }
+        for name, df in via_df.items():
+            assert via_sql[name].columns == df.columns
+            assert bag(via_sql[name].collect()) == bag(df.collect()), name
+        assert [r.emp_id for r in via_sql["longest_serving_per_dept"].collect()] == sorted(
+            r.emp_id for r in via_df["longest_serving_per_dept"].collect()
+        )
