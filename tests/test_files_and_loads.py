@@ -184,3 +184,17 @@ def test_single_file_write_and_sql_over_named_tables(spark):
     back = read_delimited(spark, out, df.schema, sep="|", multiline=True)
     got = sql_over(spark, "SELECT count(*) AS n, count(a) AS a FROM made_up_rows", made_up_rows=back).first()
     assert (got.n, got.a) == (4, 3)
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="loomwork-pmerge-"), "t")
+    table = VersionedTable(spark, path, partition_by="m")
+    schema = "k string, m string, v int, batch int"
+    table.merge(spark.createDataFrame([("a", "2024-01", 1, 1), ("b", "2024-02", 1, 1)], schema), ["k"], "batch")
+    table.merge(spark.createDataFrame([("a", "2024-01", 2, 2), ("c", "2024-01", 2, 2)], schema), ["k"], "batch")
+    table.merge(spark.createDataFrame([("a", "2024-01", 2, 2)], schema), ["k"], "batch")
+    parts = sorted(f for f in os.listdir(os.path.join(path, "v=2")) if f.startswith("_part="))
+    assert parts == ["_part=2024-01"]
+    assert sorted(map(tuple, table.read().collect())) == [
+        ("a", "2024-01", 2, 2), ("b", "2024-02", 1, 1), ("c", "2024-01", 2, 2),
+    ]
