@@ -143,12 +143,7 @@ def category_debit_by_month(spark: SparkSession, base: str) -> DataFrame:
     aggregation (counting only present amounts), so amounts and dates are parsed
     once per row.
     """
-    debits = _debits_by_category(ledger(spark, base))
-    month = F.trunc(strict_date("txn_date", LEDGER_DATE_FORMAT), "month")
-    grouped = debits.groupBy("customer_no", month.alias("month"), "category").agg(
-        F.sum("amt").alias("_spend"), F.count("amt").alias("lines")
-    )
-    return grouped.where(F.col("month").isNotNull() & (F.col("lines") > 0)).select(
+    return _monthly_category_spend(spark, base).select(
         "customer_no", "month", "category", round_money("_spend").alias("spend"), "lines"
     )
 
@@ -162,6 +157,51 @@ FROM t WHERE amt IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 """
 
 
+def _monthly_category_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Exact debit spend per customer, calendar month and merged category."""
+    debits = _debits_by_category(ledger(spark, base))
+    month = F.trunc(strict_date("txn_date", LEDGER_DATE_FORMAT), "month")
+    grouped = debits.groupBy("customer_no", month.alias("month"), "category").agg(
+        F.sum("amt").alias("_spend"), F.count("amt").alias("lines")
+    )
+    return grouped.where(F.col("month").isNotNull() & (F.col("lines") > 0))
+
+
+def customer_category_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer, merged category and calendar month with debit spend: the spend,
+    the spend of the calendar month before (NULL when there was none) and the change.
+
+    The comparison runs over the per-month table (at most one row per customer,
+    category and month), never over ledger rows.
+    """
+    monthly = _monthly_category_spend(spark, base)
+    w = Window.partitionBy("customer_no", "category").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_spend = F.when(prev_month == F.add_months("month", -1), F.lag("_spend").over(w))
+    return monthly.withColumn("_prev", prev_spend).select(
+        "customer_no",
+        "category",
+        "month",
+        round_money("_spend").alias("spend"),
+        round_money("_prev").alias("previous_spend"),
+        round_money(F.col("_spend") - F.col("_prev")).alias("change"),
+    )
+
+
+CUSTOMER_CATEGORY_TREND_SQL = f"""
+WITH t AS (SELECT customer_no, lower(trim(category)) AS category,
+                  CAST(date_trunc('month', {_DAY_SQL}) AS DATE) AS month, {_AMOUNT_SQL} AS amt
+           FROM card_txns WHERE txn_type = 'debit' AND customer_no IS NOT NULL AND category IS NOT NULL),
+m AS (SELECT customer_no, category, month, sum(amt) AS spend FROM t
+      WHERE amt IS NOT NULL AND month IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH THEN lag(spend) OVER w END AS prev
+      FROM m WINDOW w AS (PARTITION BY customer_no, category ORDER BY month))
+SELECT customer_no, category, month, CAST(round(spend, 2) AS DOUBLE) AS spend,
+       CAST(round(prev, 2) AS DOUBLE) AS previous_spend, CAST(round(spend - prev, 2) AS DOUBLE) AS change
+FROM p
+"""
+
+
 def top_categories_per_customer(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Each customer's ``k`` largest debit categories by spend, ties kept."""
     spend = (
