@@ -198,3 +198,17 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark):
     assert sorted(map(tuple, table.read().collect())) == [
         ("a", "2024-01", 2, 2), ("b", "2024-02", 1, 1), ("c", "2024-01", 2, 2),
     ]
+
+
+def test_csv_load_respects_files_missing_from_its_key_index(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="loomwork-idx-"), "target")
+    schema = "d string, v int"
+    assert incremental_load(spark.createDataFrame([("d1", 1)], schema), target, ["d"]) == 1
+    assert os.path.isdir(os.path.join(target, "_keys"))
+    # A part file written by a run that stopped before updating the key index.
+    with open(os.path.join(target, "part-99999-stopped.csv"), "w", encoding="utf-8") as fh:
+        fh.write("d,v\nd3,3\n")
+    batch = spark.createDataFrame([("d1", 9), ("d3", 9), ("d4", 4)], schema)
+    assert incremental_load(batch, target, ["d"]) == 1
+    rows = sorted(map(tuple, read_csv_target(spark, target, batch.schema).collect()))
+    assert rows == [("d1", 1), ("d3", 3), ("d4", 4)]
