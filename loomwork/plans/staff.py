@@ -243,7 +243,12 @@ def employee_validation(spark: SparkSession, base: str) -> DataFrame:
     emps = employees(spark, base)
     checked, typed = validate_employees(emps, departments(spark, base))
     valid_path = new_work_path(spark, "employees-valid")
-    write_validated(checked, typed, emps.columns, valid_path, new_work_path(spark, "employees-quarantine"))
+    n_valid, n_bad = write_validated(
+        checked, typed, emps.columns, valid_path, new_work_path(spark, "employees-quarantine")
+    )
+    n_in = emps.count()
+    if n_valid + n_bad != n_in:
+        raise RuntimeError(f"validation lost rows: {n_valid} + {n_bad} != {n_in}")
     return spark.read.parquet(valid_path)
 
 

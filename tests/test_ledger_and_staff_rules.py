@@ -61,3 +61,27 @@ def test_staff_reports_as_sql_equal_dataframe_reports(spark, data_dir):
         assert [r.emp_id for r in via_sql["longest_serving_per_dept"].collect()] == sorted(
             r.emp_id for r in via_df["longest_serving_per_dept"].collect()
         )
+
+
+def test_validation_splits_every_row_once(spark, data_dir):
+    import os
+    import tempfile
+
+    from loomwork.operators.quality import write_validated
+    from loomwork.plans import ledger, staff
+
+    base = os.path.join(data_dir, "odd")
+    work = tempfile.mkdtemp(prefix="loomwork-valid-")
+    src = ledger.ledger(spark, base)
+    checked, typed = ledger.validate_ledger(src)
+    good, bad = os.path.join(work, "good"), os.path.join(work, "bad")
+    n_good, n_bad = write_validated(checked, typed, src.columns, good, bad)
+    assert n_good + n_bad == src.count()
+    reasons = {r.reason for r in spark.read.parquet(bad).select("reason").distinct().collect()}
+    assert reasons <= {"missing customer", "bad amount", "bad date", "bad type"} and reasons
+    quarantined = spark.read.parquet(bad).drop("reason")
+    assert quarantined.columns == src.columns
+    emps = staff.employees(spark, base)
+    checked, typed = staff.validate_employees(emps, staff.departments(spark, base))
+    n_good, n_bad = write_validated(checked, typed, emps.columns, os.path.join(work, "eg"), os.path.join(work, "eb"))
+    assert n_good + n_bad == emps.count()
