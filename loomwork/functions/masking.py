@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Texts shown in place of a missing e-mail address and a missing phone number.
 NO_EMAIL = "No Email"
 NO_PHONE = "No Value"
 

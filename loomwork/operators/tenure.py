@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.parsing import strict_date
 
+# Layout of join dates in staff records, and the average year length used for tenure.
 JOIN_DATE_FORMAT = "dd-MM-yyyy"
 DAYS_PER_YEAR = Decimal("365.25")
 

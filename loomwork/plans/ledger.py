@@ -23,6 +23,7 @@ from loomwork.operators.windows import expand_copies, running_totals, top_ranked
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
 
+# Layout of calendar days in ledger lines.
 LEDGER_DATE_FORMAT = "M/d/yyyy"
 
 # SQL fragments shared by the equivalent SQL below: the parsed amount and the strict day.
