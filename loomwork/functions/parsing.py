@@ -91,3 +91,13 @@ def rounded_quotient(total: Column | str, count: Column | str, places: int = 2)
     q = F.floor((F.abs(units) * mult + denom) / (F.lit(2) * denom))
     signed = F.when(units < 0, -q).otherwise(q)
     return F.when(n > 0, (signed / F.lit(10**places)).cast("double"))
+
+
+# Body temperatures (Celsius) outside this range are sensor errors, not readings.
+PLAUSIBLE_CELSIUS = (30.0, 45.0)
+
+
+def plausible_temperature(c: Column | str) -> Column:
+    """The temperature when it lies in the plausible range (ends included), else NULL."""
+    t = _col(c)
+    return F.when(t.between(*PLAUSIBLE_CELSIUS), t)

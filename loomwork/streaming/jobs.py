@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loomwork.functions.parsing import amount_value, round_money, strip_space
+from loomwork.functions.parsing import (
+    amount_value,
+    plausible_temperature,
+    round_money,
+    strip_space,
+)
 from loomwork.operators.ledger import signed_amount
 from loomwork.sources.incremental import incremental_load, latest_per_key
 
 LATE_AFTER = "2 hours"
-PLAUSIBLE_LOW, PLAUSIBLE_HIGH = 30.0, 45.0
 
 
 def file_stream(
@@ -132,12 +136,11 @@ def fever_hourly_stream(src: DataFrame, late_after: str = LATE_AFTER) -> DataFra
     plausible temperature. A reading received more than ``late_after`` after it was
     taken is late and left out, so the watermark on ``date_time`` can close an hour
     ``late_after`` after its end and release its state."""
-    t = F.col("temperature")
     on_time = src.where(F.col("received_at") <= F.col("date_time") + F.expr(f"INTERVAL {late_after}"))
     once = on_time.withWatermark("date_time", late_after).dropDuplicates(["reading_id", "date_time"])
     agg = once.groupBy("hospital_code", F.window("date_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.max(F.when(t.between(PLAUSIBLE_LOW, PLAUSIBLE_HIGH), t)).alias("max_temp"),
+        F.max(plausible_temperature("temperature")).alias("max_temp"),
     )
     return agg.select("hospital_code", F.col("w.start").alias("window_start"), "readings", "max_temp")
 
