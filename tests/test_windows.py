@@ -104,3 +104,19 @@ def test_running_balance_with_a_large_group_of_copies(spark):
     want += [(1, 7, t0, 5.0, 5.0 * k) for k in range(1, 251)]
     want += [(2, 7, t0 + dt.timedelta(minutes=1), -2.5, 1247.5), (4, 8, t0, 1.0, 1.0)]
     assert got == sorted(want)
+
+
+def test_plain_frame_and_shift_operators(spark):
+    from loomwork.operators.relational import groups_having
+    from loomwork.operators.windows import frame_sum, group_total, shifted_value
+
+    df = _example(spark)
+    trailing = frame_sum(df, "g", ["id"], "amt", -1, 0, "t").orderBy("id").collect()
+    leading = frame_sum(df, "g", ["id"], "amt", 0, 1, "t").orderBy("id").collect()
+    assert [r.t for r in trailing] == [10, 30, 50] and [r.t for r in leading] == [30, 50, 30]
+    lag = shifted_value(df, "g", ["id"], "amt", 1, 0, "x").orderBy("id").collect()
+    lead = shifted_value(df, "g", ["id"], "amt", -1, 0, "x").orderBy("id").collect()
+    assert [r.x for r in lag] == [0, 10, 20] and [r.x for r in lead] == [20, 30, 0]
+    assert [r.tot for r in group_total(df, "g", "amt", "tot").collect()] == [60, 60, 60]
+    rows = spark.createDataFrame([(1, 5), (1, None), (2, None), (3, 7)], "g int, v int")
+    assert sorted(tuple(r) for r in groups_having(rows, "g", "v").collect()) == [(1, 1), (3, 1)]
