@@ -56,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         source = hospital_days(spark, args.input)
         if args.batch is not None:
             source = source.where(F.col("extract_batch") == args.batch)
-        rows = incremental_load(source, args.output, REPORT_KEYS, batch_col="extract_batch")
+        rows = incremental_load(
+            source, args.output, REPORT_KEYS, batch_col="extract_batch", prune_col="report_date"
+        )
     print(f"{args.job}: {rows} rows")
     return 0
 

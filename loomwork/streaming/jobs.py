@@ -165,7 +165,10 @@ def hospital_ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
     already there and writes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incremental_load(batch, sink, list(REPORT_KEYS), batch_col="extract_batch", fmt="parquet")
+        incremental_load(
+            batch, sink, list(REPORT_KEYS), batch_col="extract_batch", fmt="parquet",
+            prune_col="report_date",
+        )
 
     return write
 

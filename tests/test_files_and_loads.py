@@ -212,3 +212,16 @@ def test_csv_load_respects_files_missing_from_its_key_index(spark):
     assert incremental_load(batch, target, ["d"]) == 1
     rows = sorted(map(tuple, read_csv_target(spark, target, batch.schema).collect()))
     assert rows == [("d1", 1), ("d3", 3), ("d4", 4)]
+
+
+def test_pruned_key_scan_gives_the_same_load(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="loomwork-prune-"), "t")
+    schema = "d date, v int, batch int"
+    d = dt.date(2024, 1, 1)
+    first = spark.createDataFrame([(d, 1, 1), (None, 1, 1), (d + dt.timedelta(days=40), 1, 1)], schema)
+    again = spark.createDataFrame([(d, 2, 2), (None, 2, 2), (d + dt.timedelta(days=1), 2, 2)], schema)
+    for fmt in ("csv", "parquet"):
+        path = f"{target}-{fmt}"
+        assert incremental_load(first, path, ["d"], fmt=fmt, prune_col="d") == 3
+        assert incremental_load(again, path, ["d"], fmt=fmt, prune_col="d") == 1
+        assert incremental_load(again, path, ["d"], fmt=fmt, prune_col="d") == 0
