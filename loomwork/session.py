@@ -31,7 +31,13 @@ def work_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not current:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # Make DataFrame.checkpoint() use the configured folder too.
+            sc.setCheckpointDir(configured)
+            current = sc.getCheckpointDir() or configured
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
