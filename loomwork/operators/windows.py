@@ -284,3 +284,35 @@ def expand_copies(
         *df.columns, F.explode(F.sequence(first, last)).alias(index_col)
     )
     return small.unionByName(ranges)
+
+
+def with_time_buckets(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    hot: Sequence,
+    buckets: int,
+    out: str = "_time_bucket",
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Add a bucket number that follows ``ts`` within each key, for skew-safe windows.
+
+    Keys listed in ``hot`` get ``buckets`` equal-sized buckets cut at their own
+    approximate quantiles of ``ts``, so a key whose rows crowd into a short span is
+    still split evenly; every other key is one bucket (0). The cut points are one
+    row per hot key, a table bounded by the length of ``hot``, which is broadcast.
+    """
+    if not hot or buckets <= 1:
+        return df.withColumn(out, F.lit(0))
+    micros = F.unix_micros(F.col(ts))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = (
+        df.where(F.col(key).isin(list(hot)))
+        .groupBy(key)
+        .agg(F.percentile_approx(micros, probs, accuracy).alias("_w_cuts"))
+    )
+    joined = df.join(F.broadcast(cuts), key, "left")
+    bucket = F.when(F.col("_w_cuts").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_w_cuts", lambda cut: cut <= micros))
+    )
+    return joined.withColumn(out, bucket).drop("_w_cuts")

@@ -19,7 +19,13 @@ from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums,
 from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.relational import dedupe_by_key, distinct_rows
 from loomwork.operators.skew import hot_key_values
-from loomwork.operators.windows import expand_copies, running_totals, top_ranked
+from loomwork.operators.windows import (
+    default_buckets,
+    expand_copies,
+    running_totals,
+    top_ranked,
+    with_time_buckets,
+)
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
 
@@ -303,10 +309,11 @@ def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
     Copies (rows equal in posting time and id) are collapsed to one row with a count
     by a map-side combined aggregation, so a large group of copies is never sorted in
     one task. Customers holding at least 0.1% of the ledger (at most a thousand, so
-    the list is small by construction) are cut into clock-hour buckets chained by
-    carried totals; every other customer is one bucket. Each collapsed row is then
-    expanded back to its copies, the k-th copy adding k times the amount; large groups
-    of copies are expanded by many tasks.
+    the list is small by construction) are cut into equal-sized buckets at their own
+    quantiles of posting time, so even a burst of postings is split; every other
+    customer is one bucket. Buckets are chained by carried totals. Each collapsed row
+    is then expanded back to its copies, the k-th copy adding k times the amount;
+    large groups of copies are expanded by many tasks.
     """
     src = ledger(spark, base)
     hot = hot_key_values(src, "customer_no", HOT_CUSTOMER_SHARE)
@@ -317,10 +324,11 @@ def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_v", F.col("_signed") * F.col("_copies"))
     )
-    hour = F.floor(F.unix_micros("posted_at") / F.lit(3_600_000_000))
-    bucket = F.when(F.col("customer_no").isin(hot), hour).otherwise(F.lit(0))
+    bucketed = with_time_buckets(
+        collapsed, "customer_no", "posted_at", hot, default_buckets(collapsed), "_time_bucket"
+    )
     running = running_totals(
-        collapsed, "customer_no", ["posted_at", "txn_id"], "_v", bucket,
+        bucketed, "customer_no", ["posted_at", "txn_id"], "_v", F.col("_time_bucket"),
         sum_col="_end", count_col="_present",
     )
     # The running sum just before this group: NULL when no amount came earlier.

@@ -120,3 +120,21 @@ def test_plain_frame_and_shift_operators(spark):
     assert [r.tot for r in group_total(df, "g", "amt", "tot").collect()] == [60, 60, 60]
     rows = spark.createDataFrame([(1, 5), (1, None), (2, None), (3, 7)], "g int, v int")
     assert sorted(tuple(r) for r in groups_having(rows, "g", "v").collect()) == [(1, 1), (3, 1)]
+
+
+def test_time_buckets_split_a_burst_evenly(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from loomwork.operators.windows import with_time_buckets
+
+    t0 = dt.datetime(2024, 1, 1, 9)
+    rows = [(7, t0 + dt.timedelta(seconds=i)) for i in range(800)]
+    rows += [(7, t0 + dt.timedelta(days=d)) for d in range(1, 9)] + [(8, t0), (8, t0 + dt.timedelta(days=3))]
+    df = spark.createDataFrame(rows, "k long, ts timestamp")
+    out = with_time_buckets(df, "k", "ts", [7], 8, "b").collect()
+    sizes = Counter(r.b for r in out if r.k == 7)
+    assert len(sizes) >= 7 and max(sizes.values()) <= 2 * 808 / 8
+    assert {r.b for r in out if r.k == 8} == {0}
+    ordered = sorted((r.ts, r.b) for r in out if r.k == 7)
+    assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
