@@ -225,3 +225,16 @@ def test_pruned_key_scan_gives_the_same_load(spark):
         assert incremental_load(first, path, ["d"], fmt=fmt, prune_col="d") == 3
         assert incremental_load(again, path, ["d"], fmt=fmt, prune_col="d") == 1
         assert incremental_load(again, path, ["d"], fmt=fmt, prune_col="d") == 0
+
+
+def test_folder_export_keeps_null_empty_and_spaces(spark):
+    from loomwork.plans.contacts import export_by_folder, read_by_folder
+
+    # Made-up contact rows, for the test only.
+    rows = [(1, "a", None), (2, "", ""), (3, None, " Engineer "), (4, "d", "engineer"), (5, "e", "a/b=c%")]
+    df = spark.createDataFrame(rows, "id long, name string, occupation string")
+    out = os.path.join(tempfile.mkdtemp(prefix="loomwork-folders-"), "export")
+    export_by_folder(df, out, "occupation")
+    file_schema = spark.createDataFrame([], "id long, name string").schema
+    back = read_by_folder(spark, out, file_schema, "occupation")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
