@@ -65,3 +65,37 @@ def test_inferred_leaves_hold_literals(spark, rows):
         resp = doc.get("Response") if doc else None
         lat = _text(resp.get("Latitude")) if isinstance(resp, dict) else None
         assert lat in by_id[r.id]
+
+
+def _outside_strings(text):
+    out, in_str, esc = [], False, False
+    for ch in text:
+        if in_str:
+            esc = (not esc) and ch == "\\"
+            if ch == '"' and not esc:
+                in_str = False
+            continue
+        if ch == '"':
+            in_str = True
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def test_response_member_is_the_member_written_compactly(spark, rows):
+    base, src = rows
+    want = {}
+    for r in src:
+        doc = _load(r.request)
+        want.setdefault(r.id, set()).add(None if doc is None or "Response" not in doc else repr(doc["Response"]))
+    got = requests.requests_response_member(spark, base).collect()
+    for r in got:
+        expected = want[r.id]
+        if r.response is None:
+            assert None in expected or "None" in expected
+            continue
+        doc = _load('{"m":' + r.response + "}") if r.response[:1] in "{[" else None
+        value = doc["m"] if doc is not None else r.response
+        assert repr(value) in expected or repr(Num(value)) in expected or repr(str(value)) in expected
+        if r.response[:1] in "{[":
+            assert not any(ch.isspace() for ch in _outside_strings(r.response))
