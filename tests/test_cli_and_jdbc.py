@@ -70,3 +70,25 @@ def test_jdbc_configured_read(spark):
     del config["numPartitions"]
     with pytest.raises(jdbc.MissingConfig, match="numPartitions"):
         jdbc.read_configured(spark, config, driver=DERBY)
+
+
+def test_jdbc_predicate_split_keeps_the_bag(spark):
+    conn = _database()
+    # Made-up trade rows with a repeated row and a NULL key, for the test only.
+    rows = [("t1", 1), ("t1", 1), ("m5", 2), ("z9", 3), (None, 4), ("a0", 5)]
+    df = spark.createDataFrame(rows, "trade_no string, amount long")
+    jdbc.append_table(df, conn, jdbc.quote("trades"))
+    view = jdbc.quote("trades_text")
+    c = spark._jvm.java.sql.DriverManager.getConnection(conn.url, conn.user, conn.password)
+    try:
+        c.createStatement().execute(
+            f'CREATE VIEW {view} AS SELECT CAST("trade_no" AS VARCHAR(100)) AS "trade_no", "amount" FROM "trades"'
+        )
+    finally:
+        c.close()
+    preds = jdbc.text_range_predicates("trade_no", ["h", "p"])
+    got = jdbc.read_predicates(spark, conn, view, preds)
+    assert got.rdd.getNumPartitions() == len(preds) == 4
+    assert Counter(map(tuple, got.collect())) == Counter(rows)
+    ordered = jdbc.read_ordered_split(spark, conn, view, ["trade_no", "amount"], 3, numbering="ordered_subquery")
+    assert Counter(map(tuple, ordered.collect())) == Counter(rows) and ordered.columns == ["trade_no", "amount"]
