@@ -14,8 +14,12 @@ import re
 _COMPACT = re.compile(r'("(?:[^"\\]|\\.)*")|\s+', re.S)
 
 # Text in which Spark's re-rendering of JSON could differ from what was written:
-# fractions ending in 0, exponents, long digit runs, negative zero, \u and \/ escapes.
-NONCANONICAL_JSON = r"\.[0-9]*0(?![0-9])|[0-9][eE]|\.[0-9]{16,}|[0-9]{19,}|-0(?![.0-9])|\\u|\\/"
+# fractions ending in 0, exponents, long digit runs, negative zero, fractions below
+# 0.001 or from 10,000,000 up (shown in scientific notation), \u and \/ escapes.
+NONCANONICAL_JSON = (
+    r"\.[0-9]*0(?![0-9])|[0-9][eE]|\.[0-9]{16,}|[0-9]{19,}|-0(?![.0-9])"
+    r"|(?<![0-9])0\.00|[0-9]{8,}\.|\\u|\\/"
+)
 
 
 class Literal(str):

@@ -143,3 +143,14 @@ def test_salts_and_salted_join(spark):
 def test_partition_counts_tag_before_counting(spark):
     df = spark.range(0, 30, 1, 3)
     assert sorted(r.rows for r in partition_counts(tag_partition(df)).collect()) == [10, 10, 10]
+
+
+def test_small_and_large_fractions_keep_their_literals(spark):
+    # Made-up request bodies, for the test only.
+    bodies = ['{"Response":{"MessageId":1,"Latitude":0.0001,"Longitude":12345678.5}}']
+    df = spark.createDataFrame([(0, b) for b in bodies], "id int, request string")
+    schema = StructType([StructField(n, StringType()) for n in ("MessageId", "Latitude", "Longitude")])
+    got = json_expand(df, "request", schema, member="Response").first()
+    assert (got.MessageId, got.Latitude, got.Longitude) == ("1", "0.0001", "12345678.5")
+    member = json_member(df, "request", "Response", "request").first().request
+    assert member == '{"MessageId":1,"Latitude":0.0001,"Longitude":12345678.5}'
