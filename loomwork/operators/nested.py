@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
+    DataType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -142,15 +143,7 @@ def infer_json_schema(df: DataFrame, col: str) -> StructType:
     shape = df.where(_valid_object(c)).agg(F.schema_of_variant_agg(F.try_parse_json(c))).first()[0]
     if not shape or not shape.startswith("OBJECT"):
         return StructType([])
-    ddl = _variant_shape_to_ddl(shape)
-    spark = df.sparkSession
-    prior = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        parsed = spark.sql(f"SELECT CAST(NULL AS {ddl}) AS shape").schema["shape"].dataType
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", prior)
-    return _json_types(parsed)
+    return _json_types(DataType.fromDDL(_variant_shape_to_ddl(shape)))
 
 
 # Type words of a variant shape and their replacements in a Spark type string.
