@@ -14,6 +14,7 @@ from loomwork.functions.parsing import (
     amount_value,
     plausible_temperature,
     round_money,
+    strict_date,
     strip_space,
 )
 from loomwork.operators.ledger import signed_amount
@@ -112,16 +113,39 @@ def start_txn_dedupe(src: DataFrame, checkpoint: str, sink: str, available_now:
 # ------------------------------------------------------------------ request status counts
 
 
-def status_counts_stream(src: DataFrame) -> DataFrame:
-    """Distinct request ids per normalised status (re-sent ids dropped first)."""
-    once = src.dropDuplicates(["id"])
+def status_counts_stream(src: DataFrame, resend_horizon: str | None = None) -> DataFrame:
+    """Distinct request ids per normalised status (re-sent ids dropped first).
+
+    By default every id seen is remembered, which is exact whatever the arrival order
+    but keeps state for every id. With ``resend_horizon`` (for instance "30 days"),
+    re-sends are assumed to arrive within that span of the newest request day seen:
+    ids are de-duplicated within a watermark on the request day and forgotten after
+    it, which bounds the state; requests without a valid day are always remembered.
+    """
+    if resend_horizon is None:
+        once = src.dropDuplicates(["id"])
+    else:
+        dated = src.withColumn("_day", F.to_timestamp(strict_date("req_date", "yyyy-MM-dd")))
+        bounded = (
+            dated.where(F.col("_day").isNotNull())
+            .withWatermark("_day", resend_horizon)
+            .dropDuplicatesWithinWatermark(["id"])
+        )
+        undated = dated.where(F.col("_day").isNull()).dropDuplicates(["id"])
+        once = bounded.unionByName(undated).drop("_day")
     return once.groupBy(F.lower(strip_space("status")).alias("status")).agg(
         F.count(F.lit(1)).alias("requests")
     )
 
 
-def start_request_status_counts(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    return _start(status_counts_stream(src), "update", checkpoint, sink, True, available_now)
+def start_request_status_counts(
+    src: DataFrame,
+    checkpoint: str,
+    sink: str,
+    available_now: bool = True,
+    resend_horizon: str | None = None,
+):
+    return _start(status_counts_stream(src, resend_horizon), "update", checkpoint, sink, True, available_now)
 
 
 def request_status_result(spark: SparkSession, sink: str) -> DataFrame:

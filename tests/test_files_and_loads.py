@@ -238,3 +238,26 @@ def test_folder_export_keeps_null_empty_and_spaces(spark):
     file_schema = spark.createDataFrame([], "id long, name string").schema
     back = read_by_folder(spark, out, file_schema, "occupation")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_status_counts_with_a_resend_horizon(spark):
+    work = tempfile.mkdtemp(prefix="loomwork-horizon-")
+    src = os.path.join(work, "src")
+    schema = "id long, req_date string, status string, request string"
+    # Made-up request rows, for the test only.
+    first = [(1, "2024-01-01", "Success", None), (1, "2024-01-01", "Success", None), (2, None, "Timeout", None)]
+    second = [(1, "2024-01-01", "Success", None), (2, None, "Timeout", None), (3, "2024-01-03", "success ", None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "p1"))
+
+    def run():
+        stream = jobs.file_stream(spark, src + "/*", spark.read.parquet(os.path.join(src, "p1")).schema)
+        q = jobs.start_request_status_counts(
+            stream, os.path.join(work, "ckpt"), os.path.join(work, "sink"), resend_horizon="30 days"
+        )
+        jobs.run_to_end(q)
+
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "p2"))
+    run()
+    got = {r.status: r.requests for r in jobs.request_status_result(spark, os.path.join(work, "sink")).collect()}
+    assert got == {"success": 2, "timeout": 1}
