@@ -88,7 +88,7 @@ def rounded_quotient(total: Column | str, count: Column | str, places: int = 2)
     units = (t.cast("decimal(38,8)") * F.lit(scale)).cast("decimal(38,0)")
     denom = n * F.lit(scale)
     mult = F.lit(2 * 10**places)
-    q = F.floor((F.abs(units) * mult + denom) / (F.lit(2) * denom))
+    q = F.call_function("div", F.abs(units) * mult + denom, F.lit(2) * denom)
     signed = F.when(units < 0, -q).otherwise(q)
     return F.when(n > 0, (signed / F.lit(10**places)).cast("double"))
 

@@ -2,9 +2,9 @@
 flattening of nested structs into columns.
 
 Parsing runs in Spark's JSON functions. Validity is checked with ``try_parse_json`` so
-a document with trailing garbage counts as malformed. Rows whose text holds literals
-Spark would re-render (see ``functions.jsontext``) are re-read by an Arrow-batched
-helper that receives only those rows' text; every other row passes NULL to it.
+a document with trailing garbage counts as malformed. Only ``json_member``, whose result
+is JSON text as written, re-reads rows with literals that Spark would re-render (see
+``functions.jsontext``) in an Arrow-batched helper; every other row passes NULL to it.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from loomwork.functions import jsontext
-from loomwork.functions.jsontext import NONCANONICAL_JSON, member_text, path_texts
+from loomwork.functions.jsontext import NONCANONICAL_JSON, member_text
 
 # The row helpers travel to the Python workers by value, so executors need only
 # pandas and pyarrow, not this package.
@@ -43,11 +43,12 @@ class FlattenCollision(ValueError):
 
 
 def _valid_object(c: Column) -> Column:
-    # Text that parses and starts with "{" is an object. try_parse_json accepts a
-    # complete value followed by other text, so the text must also end with "}".
-    blank = F.lit(" \t\n\r")
-    braced = F.startswith(F.ltrim(c, blank), F.lit("{")) & F.endswith(F.rtrim(c, blank), F.lit("}"))
-    return braced & F.try_parse_json(c).isNotNull()
+    # try_parse_json ignores text after a complete value. Put in an array the text must
+    # be exactly one element, and as a member's value it must leave the object closed.
+    opened = F.startswith(F.ltrim(c, F.lit(" \t\n\r")), F.lit("{"))
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    single = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return opened & single & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
 
 
 def _json_path(path: Sequence[str]) -> str:
@@ -76,47 +77,42 @@ def json_member(df: DataFrame, col: str, key: str, out: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _string_paths(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
-    paths = []
-    for f in schema.fields:
-        if isinstance(f.dataType, StructType):
-            paths += _string_paths(f.dataType, prefix + (f.name,))
-        elif isinstance(f.dataType, StringType):
-            paths.append(prefix + (f.name,))
-    return paths
+# A number outside strings, with everything since the number before it.
+_BARE_NUMBER = r'(?s)\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def _as_text(t: DataType) -> DataType:
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _as_text(f.dataType), True) for f in t.fields])
+    return StringType()
 
 
 def parse_json_exact(c: Column, schema: StructType) -> Column:
     """``from_json`` under ``schema`` (NULL for malformed or non-object text), with
-    string leaves holding a string's content or a literal exactly as written."""
-    paths = _string_paths(schema)
-    if not paths:
-        return F.when(_valid_object(c), F.from_json(c, schema))
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def exact_leaves(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else path_texts(t, paths))
+    string leaves holding a string's content or a number exactly as written.
 
-    exact = exact_leaves(F.when(_needs_exact(c), c))
-    index = {p: i for i, p in enumerate(paths)}
+    Spark re-renders numbers it reads into text, so text leaves are read from a copy of
+    the document whose numbers are quoted, all others from the document itself. An array
+    or object under a text leaf is given as Spark renders it.
+    """
     # Address fields by position, since names may differ only by case.
     renamed = _positional(schema, [0])
-    node0 = F.from_json(c, schema).cast(renamed)
+    typed = F.from_json(c, schema).cast(renamed)
+    texts = _as_text(schema)
+    quoted = F.from_json(F.regexp_replace(c, _BARE_NUMBER, '$1"$2"'), texts).cast(_as_text(renamed))
 
-    def rebuild(node: Column, st: StructType, pst: StructType, prefix: tuple[str, ...]) -> Column:
+    def rebuild(node: Column, text: Column, st: StructType) -> Column:
         fields = []
-        for f, pf in zip(st.fields, pst.fields):
-            path = prefix + (f.name,)
-            sub = node.getField(pf.name)
+        for f in st.fields:
+            own, written = node.getField(f.name), text.getField(f.name)
             if isinstance(f.dataType, StructType):
-                sub = rebuild(sub, f.dataType, pf.dataType, path)
-            elif path in index:
-                sub = F.when(_needs_exact(c), exact[index[path]]).otherwise(sub)
-            fields.append(sub.alias(pf.name))
+                own = F.when(own.isNotNull(), rebuild(own, written, f.dataType))
+            elif isinstance(f.dataType, StringType):
+                own = F.when(own.rlike(r"^[\[{]"), own).otherwise(written)
+            fields.append(own.alias(f.name))
         return F.struct(*fields)
 
-    fixed = rebuild(node0, schema, renamed, ()).cast(schema)
-    return F.when(_valid_object(c), fixed)
+    return F.when(_valid_object(c), rebuild(typed, quoted, renamed).cast(schema))
 
 
 def json_expand(df: DataFrame, col: str, schema: StructType, member: str | None = None) -> DataFrame:

@@ -73,8 +73,16 @@ def requests_response_member(spark: SparkSession, base: str) -> DataFrame:
 
 def requests_inferred_flat(spark: SparkSession, base: str) -> DataFrame:
     """The request log parsed under a schema inferred from all requests, flattened
-    into ``request_<path>`` columns."""
-    return parse_and_flatten(requests(spark, base), "request")
+    into ``request_<path>`` columns.
+
+    Members such as Longitude and longitude become columns of their own, so the result
+    belongs to a session that tells names apart by case; the caller's stays as it is.
+    """
+    own = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        own.conf.set(key, spark.conf.get(key))
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return parse_and_flatten(requests(own, base), "request")
 
 
 def request_status_daily(spark: SparkSession, base: str) -> DataFrame:

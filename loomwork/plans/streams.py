@@ -11,48 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomwork.plans.hospital import HOSPITAL_INCREMENTAL_LOAD_SQL
 from loomwork.plans.ledger import DISTINCT_TXNS_SQL, NET_BALANCE_SIGNED_SQL
-from loomwork.session import new_work_path, table_path
+from loomwork.session import new_work_path, path_kind, table_path
 from loomwork.streaming import jobs
 
 
-def _run(spark: SparkSession, base: str, table: str, start, label: str) -> str:
-    schema = spark.read.parquet(table_path(base, table)).schema
+def run_stream(
+    spark: SparkSession, base: str, table: str, start, label: str, max_files: int | None = None
+) -> str:
+    """Stream ``table``, one file or a folder of them, to its end; returns the sink's path."""
+    path = table_path(base, table)
+    schema = spark.read.parquet(path).schema
+    stored = path_kind(spark, path)
     checkpoint = new_work_path(spark, f"{label}-checkpoint")
     sink = new_work_path(spark, f"{label}-sink")
     for _ in range(2):
-        src = jobs.file_stream(spark, base, schema, file_filter=f"{table}.parquet")
+        if stored == "folder":
+            src = jobs.file_stream(spark, path, schema, max_files)
+        else:
+            src = jobs.file_stream(spark, base, schema, max_files, f"{table}.parquet")
         jobs.run_to_end(start(src, checkpoint, sink))
     return sink
 
 
 def stream_net_balance(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer signed net balance maintained over the ledger stream."""
-    sink = _run(spark, base, "card_txns", jobs.start_net_balance, "net-balance")
+    sink = run_stream(spark, base, "card_txns", jobs.start_net_balance, "net-balance")
     return jobs.net_balance_result(spark, sink)
 
 
 def stream_txn_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """The ledger stream without re-sent rows."""
-    sink = _run(spark, base, "card_txns", jobs.start_txn_dedupe, "txn-dedupe")
-    return spark.read.parquet(sink)
+    sink = run_stream(spark, base, "card_txns", jobs.start_txn_dedupe, "txn-dedupe")
+    return jobs.batches_result(spark, sink)
 
 
 def stream_request_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct requests per normalised status over the request-log stream."""
-    sink = _run(spark, base, "api_requests", jobs.start_request_status_counts, "status-counts")
+    sink = run_stream(spark, base, "api_requests", jobs.start_request_status_counts, "status-counts")
     return jobs.request_status_result(spark, sink)
 
 
 def stream_fever_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly on-time reading counts and peak temperature per hospital."""
-    sink = _run(spark, base, "fever_readings", jobs.start_fever_hourly, "fever-hourly")
+    sink = run_stream(spark, base, "fever_readings", jobs.start_fever_hourly, "fever-hourly")
     return jobs.fever_hourly_result(spark, sink)
 
 
 def stream_hospital_ingest(spark: SparkSession, base: str) -> DataFrame:
     """First-extract hospital reports appended by a restartable stream."""
-    sink = _run(spark, base, "hospital_days", jobs.start_hospital_ingest, "hospital-ingest")
-    return spark.read.parquet(sink)
+    sink = run_stream(spark, base, "hospital_days", jobs.start_hospital_ingest, "hospital-ingest")
+    return jobs.batches_result(spark, sink)
 
 
 STREAM_NET_BALANCE_SQL = NET_BALANCE_SIGNED_SQL

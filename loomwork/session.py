@@ -52,3 +52,12 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the work folder, for one run of one job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"`` or ``"file"`` for an existing path in any store Spark reads, else None."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"

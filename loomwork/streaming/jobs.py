@@ -18,7 +18,8 @@ from loomwork.functions.parsing import (
     strip_space,
 )
 from loomwork.operators.ledger import signed_amount
-from loomwork.sources.incremental import incremental_load, latest_per_key
+from loomwork.session import path_kind
+from loomwork.sources.incremental import latest_per_key
 
 LATE_AFTER = "2 hours"
 
@@ -96,18 +97,53 @@ def net_balance_result(spark: SparkSession, sink: str) -> DataFrame:
 # ------------------------------------------------------------------ ledger de-duplication
 
 
-def dedupe_stream(src: DataFrame, delay: str = "60 days") -> DataFrame:
-    """Drop re-sent ledger rows (same txn_id and posted_at); corrections pass.
+def earlier_batches(
+    batch: DataFrame, sink: str, batch_id: int, within: str
+) -> DataFrame | None:
+    """What other micro-batches wrote to ``sink``, limited to the range of the column
+    ``within`` in this one (and NULL), so only matching row groups are read."""
+    spark = batch.sparkSession
+    if path_kind(spark, sink) is None:
+        return None
+    low, high = batch.agg(F.min(within), F.max(within)).first()
+    c = F.col(within)
+    return spark.read.schema(batch.schema.add("batch_id", "long")).parquet(sink).where(
+        (F.col("batch_id") != batch_id) & (c.isNull() | c.between(F.lit(low), F.lit(high)))
+    )
 
-    The watermark on ``posted_at`` bounds the state: a key is forgotten once no
-    re-send of it can still be on time.
-    """
-    return src.withWatermark("posted_at", delay).dropDuplicates(["txn_id", "posted_at"])
+
+def batches_result(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows of a sink written by micro-batch."""
+    return spark.read.parquet(sink).drop("batch_id")
+
+
+def _start_batches(src: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = src.writeStream.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.foreachBatch(write).start()
+
+
+def dedupe_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that adds ledger rows whose (txn_id, posted_at) is new.
+
+    What has been written is the memory, so a re-send is recognised however late it
+    comes, and no row is dropped for coming late."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["txn_id", "posted_at"])
+        known = earlier_batches(batch, sink, batch_id, "posted_at")
+        if known is not None:
+            seen = known.select(F.col("txn_id").alias("_id"), F.col("posted_at").alias("_at"))
+            same = F.col("txn_id").eqNullSafe(F.col("_id")) & F.col("posted_at").eqNullSafe(F.col("_at"))
+            rows = rows.join(seen, same, "left_anti")
+        changelog_writer(sink)(rows, batch_id)
+
+    return write
 
 
 def start_txn_dedupe(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    """Append distinct ledger rows to a Parquet file sink (exactly once)."""
-    return _start(dedupe_stream(src), "append", checkpoint, sink, False, available_now)
+    """Write distinct ledger rows, each micro-batch under its own id (exactly once)."""
+    return _start_batches(src, dedupe_writer(sink), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ request status counts
@@ -155,26 +191,46 @@ def request_status_result(spark: SparkSession, sink: str) -> DataFrame:
 # ------------------------------------------------------------------ hourly fever figures
 
 
-def fever_hourly_stream(src: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    """Per hospital and UTC clock hour: distinct on-time readings and the peak
-    plausible temperature. A reading received more than ``late_after`` after it was
-    taken is late and left out, so the watermark on ``date_time`` can close an hour
-    ``late_after`` after its end and release its state."""
-    on_time = src.where(F.col("received_at") <= F.col("date_time") + F.expr(f"INTERVAL {late_after}"))
-    once = on_time.withWatermark("date_time", late_after).dropDuplicates(["reading_id", "date_time"])
-    agg = once.groupBy("hospital_code", F.window("date_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max(plausible_temperature("temperature")).alias("max_temp"),
-    )
-    return agg.select("hospital_code", F.col("w.start").alias("window_start"), "readings", "max_temp")
+def fever_hourly_writer(sink: str, late_after: str = LATE_AFTER) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink with, per hospital and UTC clock hour, the distinct on-time
+    readings and the peak plausible temperature.
+
+    A reading received more than ``late_after`` after it was taken is late and left out.
+    The others are kept under ``<sink>/readings``, and every hour that a micro-batch
+    touches is computed anew from them, so files may arrive in any order."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        on_time = batch.where(
+            F.col("received_at") <= F.col("date_time") + F.expr(f"INTERVAL {late_after}")
+        ).select("reading_id", "hospital_code", "date_time", "temperature",
+                 F.window("date_time", "1 hour")["start"].alias("window_start"))
+        kept = f"{sink}/readings"
+        changelog_writer(kept)(on_time, batch_id)
+        spark = batch.sparkSession
+        fresh = spark.read.schema(on_time.schema).parquet(f"{kept}/batch_id={batch_id}")
+        known = earlier_batches(fresh, kept, batch_id, "window_start")
+        touched = fresh.select(F.col("hospital_code").alias("_code"), F.col("window_start").alias("_start"))
+        same = F.col("hospital_code").eqNullSafe(F.col("_code")) & (F.col("window_start") == F.col("_start"))
+        hours = (
+            fresh.unionByName(known.drop("batch_id").join(touched.distinct(), same, "left_semi"))
+            .distinct()
+            .groupBy("hospital_code", "window_start")
+            .agg(
+                F.count(F.lit(1)).alias("readings"),
+                F.max(plausible_temperature("temperature")).alias("max_temp"),
+            )
+        )
+        changelog_writer(f"{sink}/hours")(hours, batch_id)
+
+    return write
 
 
 def start_fever_hourly(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    return _start(fever_hourly_stream(src), "update", checkpoint, sink, True, available_now)
+    return _start_batches(src, fever_hourly_writer(sink), checkpoint, available_now)
 
 
 def fever_hourly_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_changelog(spark, sink, ["hospital_code", "window_start"])
+    return read_changelog(spark, f"{sink}/hours", ["hospital_code", "window_start"])
 
 
 # ------------------------------------------------------------------ hospital report ingest
@@ -183,26 +239,34 @@ REPORT_KEYS = ("hospital_code", "report_date")
 
 
 def hospital_ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink running the insert-only load on each micro-batch: rows
-    of keys not yet in the Parquet target, earliest extract per new key. The target
-    itself is the state, so a micro-batch replayed after a restart finds its keys
-    already there and writes nothing."""
+    """A ``foreachBatch`` sink that adds, per hospital and day, the rows of its first extract.
+
+    Rows of that extract may arrive in several micro-batches; rows of later extracts are
+    left out once an earlier one has been written."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incremental_load(
-            batch, sink, list(REPORT_KEYS), batch_col="extract_batch", fmt="parquet",
-            prune_col="report_date",
+        keys = [F.col(k).alias(f"_{k}") for k in REPORT_KEYS]
+        firsts = batch.select(*keys, "extract_batch", F.lit(1).alias("_rank"))
+        known = earlier_batches(batch, sink, batch_id, "report_date")
+        if known is not None:
+            loaded = known.select(*keys, "extract_batch", F.lit(0).alias("_rank"))
+            firsts = firsts.unionByName(loaded)
+        # What is already written decides; among new keys, the smallest extract.
+        firsts = firsts.groupBy(*[f"_{k}" for k in REPORT_KEYS]).agg(
+            F.min(F.struct("_rank", "extract_batch"))["extract_batch"].alias("_first")
         )
+        same = F.col("extract_batch").eqNullSafe(F.col("_first"))
+        for k in REPORT_KEYS:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        changelog_writer(sink)(batch.join(firsts, same, "left_semi"), batch_id)
 
     return write
 
 
 def start_hospital_ingest(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    """Append first-extract hospital reports to an append-only Parquet folder.
+    """Write first-extract hospital reports, each micro-batch under its own id.
 
-    Extracts are expected in ascending order: a lower extract arriving after a higher
-    one for the same key cannot be taken back from an append-only target.
+    Extracts are expected in ascending order: rows of a higher extract that has been
+    written stay when a lower one arrives for the same key.
     """
-    w = src.writeStream.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(hospital_ingest_writer(sink)).start()
+    return _start_batches(src, hospital_ingest_writer(sink), checkpoint, available_now)

@@ -7,6 +7,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 
 from loomwork.sources.files import read_delimited, write_delimited
 from loomwork.sources.incremental import VersionedTable, incremental_load, read_csv_target
@@ -137,7 +140,7 @@ def test_hospital_ingest_stream_restarts_without_duplicates(spark):
     spark.createDataFrame(later, schema).coalesce(1).write.parquet(os.path.join(src, "p2"))
     run()
     run()
-    got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=str)
+    got = sorted(map(tuple, jobs.batches_result(spark, sink).collect()), key=str)
     assert got == sorted(first + [later[1]], key=str)
 
 
@@ -261,3 +264,23 @@ def test_status_counts_with_a_resend_horizon(spark):
     run()
     got = {r.status: r.requests for r in jobs.request_status_result(spark, os.path.join(work, "sink")).collect()}
     assert got == {"success": 2, "timeout": 1}
+
+
+def test_partitioned_merge_keeps_odd_partition_values(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="loomwork-pmerge-"), "t")
+    table = VersionedTable(spark, path, partition_by="m")
+    schema = "k string, m string, v int, batch int"
+    rows = [("a", None, 1, 1), ("b", None, 1, 1), ("c", "1/2: x=%", 1, 1), ("d", "1/2: x=%", 1, 1)]
+    table.merge(spark.createDataFrame(rows, schema), ["k"], "batch")
+    later = [("a", None, 2, 2), ("c", "1/2: x=%", 2, 2)]
+    merged = table.merge(spark.createDataFrame(later, schema), ["k"], "batch")
+    assert sorted((r.k, r.v) for r in merged.collect()) == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
+
+
+def test_columns_are_read_by_header_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="loomwork-header-"), "t")
+    write_delimited(spark.createDataFrame([("x", 1, "y")], "b string, a int, more string"), path)
+    row = read_delimited(spark, path, "a int, b string").first()
+    assert (row.a, row.b) == (1, "x")
+    with pytest.raises(AnalysisException):
+        read_delimited(spark, path, "a int, missing string")

@@ -99,3 +99,27 @@ def test_response_member_is_the_member_written_compactly(spark, rows):
         assert repr(value) in expected or repr(Num(value)) in expected or repr(str(value)) in expected
         if r.response[:1] in "{[":
             assert not any(ch.isspace() for ch in _outside_strings(r.response))
+
+
+def test_text_after_the_document_is_malformed(spark):
+    good = '{"Response":{"MessageId":1.50,"Latitude":"2"}}'
+    bad = [good + " {}", good + " junk}", good + "]", good + ",{}", "[" + good + "]", "{", ""]
+    df = spark.createDataFrame([(t,) for t in [good, *bad, None]], "request string")
+    found = requests.declared_response_fields(df).collect()
+    assert tuple(found[0]) == ("1.50", "2", None)
+    assert all(tuple(r) == (None, None, None) for r in found[1:])
+
+
+def test_declared_fields_are_read_without_python(spark, rows):
+    plan = requests.requests_declared_json(spark, rows[0])._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_inferred_columns_that_differ_by_case_can_be_written(spark, data_dir, tmp_path):
+    report = requests.requests_inferred_flat(spark, os.path.join(data_dir, "sf0.01"))
+    out = str(tmp_path / "flat")
+    report.write.parquet(out)
+    found = report.sparkSession.read.parquet(out)
+    assert found.columns == report.columns
+    assert {"request_Response_Longitude", "request_Response_longitude"} <= set(found.columns)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"

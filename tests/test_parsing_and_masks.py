@@ -85,3 +85,9 @@ def test_sql_masks_equal_column_masks(spark):
     assert [tuple(r) for r in via_sql] == [tuple(r) for r in via_cols]
     plan = spark.sql("SELECT mask_email(e) FROM made_up_contacts")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_quotients_of_very_large_groups_round_exactly(spark):
+    # The exact quotient lies just under the half-way point between 3.00 and 3.01.
+    row = spark.sql("SELECT CAST('1201999999.99' AS DECIMAL(28,8)) AS t, 400000000L AS n")
+    assert row.select(rounded_quotient("t", "n")).first()[0] == 3.0
