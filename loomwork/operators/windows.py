@@ -265,54 +265,68 @@ def expand_copies(
     """One row per copy: each row is repeated ``count_col`` times with ``index_col``
     numbering the copies 1..count.
 
-    Rows with at most ``chunk`` copies are expanded where they are. Larger rows are
-    first cut into chunks of ``chunk`` copies, the chunks are hash-distributed (by
-    ``spread_by`` and the chunk number) and expanded there, so one huge group of
-    copies is generated by many tasks.
+    Rows are first cut into chunks of at most ``chunk`` copies. The chunks are
+    hash-distributed (by ``spread_by`` and the chunk number) and expanded there, so one
+    huge group of copies is generated by many tasks.
     """
     c = F.col(count_col).cast("long")
     one = F.lit(1).cast("long")
     size = F.lit(chunk).cast("long")
-    small = df.where(c <= size).select("*", F.explode(F.sequence(one, c)).alias(index_col))
-    big = df.where(c > size)
-    chunks = big.select(
+    chunks = df.where(c > 0).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c - one) / size))).alias("_chunk")
     ).repartition(*[F.col(k) for k in spread_by], F.col("_chunk"))
     first = F.col("_chunk") * size + one
     last = F.least(c, (F.col("_chunk") + one) * size)
-    ranges = chunks.select(
-        *df.columns, F.explode(F.sequence(first, last)).alias(index_col)
-    )
-    return small.unionByName(ranges)
+    return chunks.select(*df.columns, F.explode(F.sequence(first, last)).alias(index_col))
 
 
-def with_time_buckets(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    hot: Sequence,
-    buckets: int,
-    out: str = "_time_bucket",
-    accuracy: int = 10_000,
+def with_row_buckets(
+    df: DataFrame, key: str, ts: str, bucket_rows: int, out: str = "_time_bucket"
 ) -> DataFrame:
-    """Add a bucket number that follows ``ts`` within each key, for skew-safe windows.
+    """Add a bucket number that follows ``ts`` within each key and changes about every
+    ``bucket_rows`` rows, for skew-safe windows.
 
-    Keys listed in ``hot`` get ``buckets`` equal-sized buckets cut at their own
-    approximate quantiles of ``ts``, so a key whose rows crowd into a short span is
-    still split evenly; every other key is one bucket (0). The cut points are one
-    row per hot key, a table bounded by the length of ``hot``, which is broadcast.
+    Rows are counted per key and hour; the running count decides each hour's bucket, so
+    an hour is never cut. Only hours past a key's first bucket are joined back, a table
+    that is empty unless some key holds more than ``bucket_rows`` rows. A NULL ``ts``
+    sorts first and falls into bucket 0.
     """
-    if not hot or buckets <= 1:
-        return df.withColumn(out, F.lit(0))
-    micros = F.unix_micros(F.col(ts))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = (
-        df.where(F.col(key).isin(list(hot)))
-        .groupBy(key)
-        .agg(F.percentile_approx(micros, probs, accuracy).alias("_w_cuts"))
+    hour = F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000))
+    before = Window.partitionBy(key).orderBy("_w_hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        df.groupBy(key, hour.alias("_w_hour"))
+        .agg(F.count(F.lit(1)).alias("_w_rows"))
+        .select(key, "_w_hour", F.floor(F.sum("_w_rows").over(before) / bucket_rows).cast("int").alias(out))
+        .where(F.col(out) > 0)
+    )
+    return (
+        df.withColumn("_w_hour", hour)
+        .join(later, [key, "_w_hour"], "left")
+        .withColumn(out, F.coalesce(out, F.lit(0)))
+        .drop("_w_hour")
     )
-    joined = df.join(F.broadcast(cuts), key, "left")
-    bucket = F.when(F.col("_w_cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_w_cuts", lambda cut: cut <= micros))
+
+
+def group_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact medians of a positive decimal: ``key, rows, twice_median``.
+
+    ``twice_median`` is the sum of the two middle values (the middle one twice when the
+    number of rows is odd). Equal values are counted first; the running counts are taken
+    in buckets of eight to every doubling of the value, so no task sorts a whole group.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.floor(F.log2(F.col(value).cast("double")) * 8)
+    upto = running_totals(counts, key, [value], "_n", bucket, sum_col="_upto")
+    rows = counts.groupBy(key).agg(F.sum("_n").alias("rows"))
+
+    def holds(rank: Column) -> Column:
+        return ((F.col("_upto") - F.col("_n") < rank) & (rank <= F.col("_upto"))).cast("int")
+
+    times = holds(F.shiftright(F.col("rows") + 1, 1)) + holds(F.shiftright("rows", 1) + 1)
+    return (
+        upto.join(rows, key)
+        .withColumn("_times", times)
+        .where("_times > 0")
+        .groupBy(key, "rows")
+        .agg(F.sum(F.col(value) * F.col("_times")).alias("twice_median"))
     )
-    return joined.withColumn(out, bucket).drop("_w_cuts")

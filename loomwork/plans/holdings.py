@@ -96,6 +96,44 @@ FROM u WHERE mail IS NOT NULL GROUP BY mail
 """
 
 
+def holdings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Shares per investor and share name on which trades, positions and assets disagree.
+
+    Re-sent rows count once. A feed that doesn't mention a share has 0 of it.
+    """
+    keys = ("trade_no", "pos_no", "asset_no")
+    sums = ("traded", "held", "reported")
+    rows = [
+        df.dropDuplicates([key]).select(
+            F.lower(strip_space("mail_id")).alias("mail"),
+            "share_name",
+            *[(F.col("number_of_shares") if s == own else F.lit(None)).cast("long").alias(s) for s in sums],
+        )
+        for df, key, own in zip(feeds(spark, base), keys, sums)
+    ]
+    totals = (
+        rows[0].unionByName(rows[1]).unionByName(rows[2])
+        .where("mail IS NOT NULL AND share_name IS NOT NULL")
+        .groupBy("mail", "share_name")
+        .agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(s) for s in sums])
+    )
+    return totals.where("traded != held OR held != reported")
+
+
+HOLDINGS_RECONCILIATION_SQL = """
+WITH u AS (
+  SELECT DISTINCT 't' AS f, trade_no AS no, mail_id, share_name, number_of_shares AS n FROM trades
+  UNION ALL SELECT DISTINCT 'p', pos_no, mail_id, share_name, number_of_shares FROM positions
+  UNION ALL SELECT DISTINCT 'a', asset_no, mail_id, share_name, number_of_shares FROM assets),
+s AS (SELECT lower(trim(mail_id)) AS mail, share_name,
+             coalesce(sum(n) FILTER (WHERE f = 't'), 0)::BIGINT AS traded,
+             coalesce(sum(n) FILTER (WHERE f = 'p'), 0)::BIGINT AS held,
+             coalesce(sum(n) FILTER (WHERE f = 'a'), 0)::BIGINT AS reported
+      FROM u WHERE mail_id IS NOT NULL AND share_name IS NOT NULL GROUP BY ALL)
+SELECT * FROM s WHERE traded <> held OR held <> reported
+"""
+
+
 def export_masked_feeds(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the conformed feeds with masked e-mails as pipe-separated text with a
     header, and return the folder read back under the nine-column layout."""

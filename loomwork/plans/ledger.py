@@ -18,13 +18,12 @@ from loomwork.plans.contacts import duck_email_mask
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
 from loomwork.operators.relational import dedupe_by_key, distinct_rows
-from loomwork.operators.skew import hot_key_values
 from loomwork.operators.windows import (
-    default_buckets,
     expand_copies,
+    group_medians,
     running_totals,
     top_ranked,
-    with_time_buckets,
+    with_row_buckets,
 )
 from loomwork.session import new_work_path, read_table
 from loomwork.sources.files import read_delimited, write_delimited
@@ -300,33 +299,26 @@ FROM contacts c LEFT JOIN b ON c.customer_no = b.customer_no
 """
 
 
-HOT_CUSTOMER_SHARE = 0.001
-
-
-def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
+def running_customer_balance(
+    spark: SparkSession, base: str, bucket_rows: int = 2_000_000
+) -> DataFrame:
     """Running signed balance on each ledger row, per customer in posting order.
 
     Copies (rows equal in posting time and id) are collapsed to one row with a count
     by a map-side combined aggregation, so a large group of copies is never sorted in
-    one task. Customers holding at least 0.1% of the ledger (at most a thousand, so
-    the list is small by construction) are cut into equal-sized buckets at their own
-    quantiles of posting time, so even a burst of postings is split; every other
-    customer is one bucket. Buckets are chained by carried totals. Each collapsed row
-    is then expanded back to its copies, the k-th copy adding k times the amount;
-    large groups of copies are expanded by many tasks.
+    one task. Each customer's rows are cut into buckets of about ``bucket_rows``, which
+    follow the posting time and are chained by carried totals. Each collapsed row is then
+    expanded back to its copies, the k-th copy adding k times the amount.
     """
-    src = ledger(spark, base)
-    hot = hot_key_values(src, "customer_no", HOT_CUSTOMER_SHARE)
     signed = signed_amount("txn_type", amount_value("amount"))
     collapsed = (
-        src.where(F.col("customer_no").isNotNull())
+        ledger(spark, base)
+        .where(F.col("customer_no").isNotNull())
         .groupBy("customer_no", "posted_at", "txn_id", signed.alias("_signed"))
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_v", F.col("_signed") * F.col("_copies"))
     )
-    bucketed = with_time_buckets(
-        collapsed, "customer_no", "posted_at", hot, default_buckets(collapsed), "_time_bucket"
-    )
+    bucketed = with_row_buckets(collapsed, "customer_no", "posted_at", bucket_rows, "_time_bucket")
     running = running_totals(
         bucketed, "customer_no", ["posted_at", "txn_id"], "_v", F.col("_time_bucket"),
         sum_col="_end", count_col="_present",
@@ -334,7 +326,9 @@ def running_customer_balance(spark: SparkSession, base: str) -> DataFrame:
     # The running sum just before this group: NULL when no amount came earlier.
     here = F.when(F.col("_v").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     before = F.when(F.col("_present") - here > 0, F.col("_end") - F.coalesce("_v", F.lit(0)))
-    copies = expand_copies(running.withColumn("_before", before), "_copies", "_k", spread_by=["customer_no"])
+    copies = expand_copies(
+        running.withColumn("_before", before), "_copies", "_k", spread_by=["posted_at", "txn_id"]
+    )
     at_copy = F.when(F.col("_signed").isNull(), F.col("_before")).otherwise(
         F.coalesce("_before", F.lit(0)) + F.col("_signed") * F.col("_k")
     )
@@ -358,6 +352,46 @@ FROM t
 """
 
 
+def unusual_debits(
+    spark: SparkSession, base: str, factor: int = 50, least_rows: int = 10
+) -> DataFrame:
+    """Debits of more than ``factor`` times the customer's median debit, for customers
+    with at least ``least_rows`` debits.
+
+    Corrected ledger rows count as corrected. Amounts are compared as exact decimals.
+    """
+    debits = (
+        txn_latest_by_id(spark, base)
+        .where((F.col("txn_type") == "debit") & F.col("customer_no").isNotNull())
+        .select("txn_id", "customer_no", "category", "posted_at", amount_value("amount").alias("_amount"))
+        .where(F.col("_amount") > 0)
+    )
+    medians = group_medians(debits, "customer_no", "_amount").where(F.col("rows") >= least_rows)
+    # Twice the median is the sum of the two middle amounts, which needs no rounding.
+    return (
+        debits.join(medians, "customer_no")
+        .where(F.col("_amount") * 2 > F.col("twice_median") * factor)
+        .select(
+            "txn_id",
+            "customer_no",
+            "category",
+            "posted_at",
+            F.col("_amount").cast("double").alias("amount"),
+            (F.col("twice_median").cast("double") / 2).alias("usual"),
+        )
+    )
+
+
+UNUSUAL_DEBITS_SQL = f"""
+WITH d AS (SELECT txn_id, customer_no, category, posted_at, {_AMOUNT_SQL} AS v FROM ({TXN_LATEST_BY_ID_SQL})
+           WHERE txn_type = 'debit' AND customer_no IS NOT NULL),
+m AS (SELECT customer_no, count(*) AS n, list_sort(list(v)) AS s FROM d WHERE v > 0 GROUP BY customer_no),
+t AS (SELECT customer_no, s[(n + 1) // 2] + s[n // 2 + 1] AS twice FROM m WHERE n >= 10)
+SELECT txn_id, d.customer_no, category, posted_at, v::DOUBLE AS amount, twice::DOUBLE / 2 AS usual
+FROM d JOIN t ON d.customer_no = t.customer_no WHERE 2 * v > 50 * twice
+"""
+
+
 def sampled_txns(
     spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 20240101
 ) -> DataFrame:

@@ -122,19 +122,44 @@ def test_plain_frame_and_shift_operators(spark):
     assert sorted(tuple(r) for r in groups_having(rows, "g", "v").collect()) == [(1, 1), (3, 1)]
 
 
-def test_time_buckets_split_a_burst_evenly(spark):
+def test_row_buckets_follow_time_and_row_counts(spark):
     import datetime as dt
     from collections import Counter
 
-    from loomwork.operators.windows import with_time_buckets
+    from loomwork.operators.windows import with_row_buckets
 
-    t0 = dt.datetime(2024, 1, 1, 9)
-    rows = [(7, t0 + dt.timedelta(seconds=i)) for i in range(800)]
-    rows += [(7, t0 + dt.timedelta(days=d)) for d in range(1, 9)] + [(8, t0), (8, t0 + dt.timedelta(days=3))]
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(7, t0 + dt.timedelta(minutes=i)) for i in range(6000)] + [(7, None)]
+    rows += [(8, t0), (8, t0 + dt.timedelta(days=3))]
     df = spark.createDataFrame(rows, "k long, ts timestamp")
-    out = with_time_buckets(df, "k", "ts", [7], 8, "b").collect()
+    out = with_row_buckets(df, "k", "ts", 500, "b").collect()
+    assert len(out) == len(rows)
     sizes = Counter(r.b for r in out if r.k == 7)
-    assert len(sizes) >= 7 and max(sizes.values()) <= 2 * 808 / 8
+    assert len(sizes) >= 12 and max(sizes.values()) <= 500 + 60
     assert {r.b for r in out if r.k == 8} == {0}
-    ordered = sorted((r.ts, r.b) for r in out if r.k == 7)
+    ordered = sorted((r.ts or dt.datetime.min, r.b) for r in out if r.k == 7)
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_running_balance_over_many_buckets(spark, sf0001):
+    from loomwork.plans.ledger import RUNNING_CUSTOMER_BALANCE_SQL, running_customer_balance
+    from tests.compare import assert_same_bag, duck
+
+    df = running_customer_balance(spark, sf0001, bucket_rows=20)
+    assert assert_same_bag(df, duck(sf0001), RUNNING_CUSTOMER_BALANCE_SQL) > 0
+
+
+def test_group_medians_are_exact(spark):
+    import random
+    import statistics
+    from decimal import Decimal
+
+    from loomwork.operators.windows import group_medians
+
+    rnd = random.Random(3)
+    groups = {k: [Decimal(rnd.choice([1, 5, 123, 99999, rnd.randint(1, 10**7)])) / 100 for _ in range(n)]
+              for k, n in enumerate([1, 2, 3, 10, 501])}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k int, v decimal(28,8)")
+    found = {r.k: (r["rows"], r.twice_median) for r in group_medians(df, "k", "v").collect()}
+    assert found == {k: (len(vs), 2 * statistics.median(vs)) for k, vs in groups.items()}
+
