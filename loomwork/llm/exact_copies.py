@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.staging import lookup, stage
+from loomwork.llm.staging import lookup
+from loomwork.session import stage
 
 #: White space that doesn't count when texts are compared.
 IGNORED = " \t\n\x0b\x0c\r"

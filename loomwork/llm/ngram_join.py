@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from loomwork.llm.components import class_report, connected_components
 from loomwork.llm.link_blocks import spanning_labels
-from loomwork.llm.staging import lookup, partitions, sorted_groups, stage
+from loomwork.llm.staging import lookup, partitions, sorted_groups
+from loomwork.session import stage
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

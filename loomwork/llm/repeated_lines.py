@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.staging import lookup, stage
+from loomwork.llm.staging import lookup
+from loomwork.session import stage
 
 _EDGES = " \t\n\x0b\x0c\r"
 

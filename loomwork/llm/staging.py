@@ -1,4 +1,4 @@
-"""Staged tables, size-checked lookups and sorted groups shared by the operators here."""
+"""Size-checked lookups and sorted groups shared by the operators here."""
 
 from __future__ import annotations
 
@@ -8,20 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.session import new_work_path
-
 #: Narrow lookup tables up to this many rows (tens of megabytes) are sent to every executor.
 BROADCAST_ROWS = 500_000
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back: later steps start from
-    files that outlive any executor, and each row is computed once."""
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def lookup(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join a wide table with a staged, narrow one.
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from loomwork.llm.components import class_report
 from loomwork.llm.link_blocks import spanning_labels
-from loomwork.llm.staging import partitions, sorted_groups, stage
+from loomwork.llm.staging import partitions, sorted_groups
+from loomwork.session import stage
 
 _LEAF = 256
 
