@@ -8,14 +8,24 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 
-#: A run of white space with the word after it. Byte-level BPE never joins a token across
-#: the end of a word, so encoding these segments one by one gives the ids of the text.
-_SEGMENT = re.compile(r"\s*\S+|\s+")
+#: Latin letters, for a character class.
+LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+
+#: A word of Latin letters with the space before it, or white space with all up to the next
+#: white space. Byte-level BPE never joins a token across the end of such a part, so encoding
+#: these segments one by one gives the ids of the text.
+_SEGMENT = re.compile(rf" ?[{LETTERS}]++(?![^\W_])|\s*+\S+|\s+")
 
 #: Python counts these separators as white space and the tokenizer doesn't, so texts that
 #: hold one are encoded in one piece.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: Byte-level vocabularies write each byte as a visible letter: printable ones as they are,
+#: the others as the letters from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = [byte for byte in range(256) if byte not in _PRINTABLE]
+_BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(_HIDDEN)}
+
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer's definition as text; ``folder`` defaults to TOKENIZER_DIR."""
@@ -31,11 +41,12 @@ def first_half(known: dict) -> dict:
 class SegmentEncoder:
     """Encodes whole texts to little-endian 32-bit ids and remembers recent segments."""
 
-    def __init__(self, definition: str, remembered: int = 500_000):
+    def __init__(self, definition: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -49,9 +60,17 @@ class SegmentEncoder:
             pass
         if len(known) > self._remembered:
             self._known = known = first_half(known)
-        new = [s for s in dict.fromkeys(segments) if s not in known]
+        mixed = []
+        for segment in dict.fromkeys(segments):
+            if segment in known:
+                continue
+            if segment.removeprefix(" ").isalpha():  # one unit for the library's merge rules
+                letters = segment.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                known[segment] = array("I", [t.id for t in self._merge(letters)]).tobytes()
+            else:
+                mixed.append(segment)
         for segment, found in zip(
-            new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
         ):
             known[segment] = array("I", found.ids).tobytes()
         return b"".join(map(known.__getitem__, segments))

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from loomwork.llm.main_text import extract_main_text
@@ -19,7 +20,7 @@ def test_merges_match_the_library(model):
     parts = list(" \n\t'sdonthe1²é日▁.,!\x85\x00") + ["<s>", "</s>", "  ", "\r\n", "<0x41>"]
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
-        assert encoder.encode(text) == encoder.library.encode(text)
+        assert np.frombuffer(encoder.encode(text), "i4").tolist() == encoder.library.encode(text)
 
 
 def test_documents_match_the_library(docs, texts, no_docs, model):
