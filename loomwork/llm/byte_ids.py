@@ -25,6 +25,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(_HIDDEN)}
+_SPACE = chr(_BYTE_LETTERS[0x20])
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -65,7 +66,10 @@ class SegmentEncoder:
             if segment in known:
                 continue
             if segment.removeprefix(" ").isalpha():  # one unit for the library's merge rules
-                letters = segment.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                if segment.isascii():
+                    letters = segment.replace(" ", _SPACE)
+                else:
+                    letters = segment.encode().decode("latin-1").translate(_BYTE_LETTERS)
                 known[segment] = array("I", [t.id for t in self._merge(letters)]).tobytes()
             else:
                 mixed.append(segment)

@@ -1,8 +1,9 @@
 """Packing of documents into training windows by minimum bin slack.
 
-Whole windows are cut from long documents first. The remainders fill further windows: a
-subset-sum table over their lengths, kept as the bits of one integer, finds the multiset
-that comes closest to the window, and backtracking recovers how often each length is used.
+Whole windows are cut from long documents first. The remainders fill further windows, each
+begun with the longest one: a subset-sum table over the others' lengths, kept as the bits of
+one integer, finds the multiset that comes closest to the rest of the window, and
+backtracking recovers how often each length is used.
 Whatever slack is left is closed by cutting one more remainder.
 """
 
@@ -86,9 +87,13 @@ class Packer:
         self.sequence += 1
 
     def _fill(self, room: int) -> None:
-        """Emit one sequence of exactly ``room`` ids from the pool, which holds enough."""
-        used = closest_fill({k: len(v) for k, v in self.pool.items()}, room)
-        pieces = [self._take(length) for length, n in used.items() for _ in range(n)]
+        """Emit one sequence of exactly ``room`` ids from the pool, which holds enough: the
+        longest remainder that fits, then those that come closest to filling the rest."""
+        longest = max((length for length in self.pool if length <= room), default=0)
+        pieces = [self._take(longest)] if longest else []
+        rest = room - longest
+        used = closest_fill({k: len(v) for k, v in self.pool.items() if k <= rest}, rest)
+        pieces += [self._take(length) for length, n in used.items() for _ in range(n)]
         slack = room - sum(len(p[2]) // 4 for p in pieces)
         while slack:
             doc_id, start, ids, total = self._take(max(self.pool))
