@@ -121,12 +121,15 @@ def _describe(name: str, attributes: str) -> tuple[str, bool]:
 
 
 def container_scores(blocks: list[tuple[str, str, bool, int]]) -> dict[str, int]:
-    """Characters of running text below each container, less those of asides and links."""
+    """Characters of running text below each container, less those of links.
+
+    Asides don't count, however long: they are left out of the text anyway. Containers that
+    hold nothing else have no score.
+    """
     scores: dict[str, int] = defaultdict(int)
     for path, text, aside, linked in blocks:
-        gain = -len(text) if aside else len(text) - 2 * linked
-        while path:
-            scores[path] += gain
+        while path and not aside:
+            scores[path] += len(text) - 2 * linked
             path = path.rpartition("/")[0]
     return scores
 
@@ -136,6 +139,18 @@ def best_container(scores: dict[str, int]) -> str:
     return max(scores, key=lambda path: (scores[path], path.count("/"), path), default="")
 
 
+def chosen_container(scores: dict[str, int], agreed: str | None) -> str:
+    """The container to extract, given the one that the pages of the host agree on.
+
+    A page without running text of its own, such as a short text full of links, follows the
+    host; if it has nothing there, all of it but the asides is taken.
+    """
+    own = best_container(scores)
+    if scores.get(own, 0) <= 0:
+        return agreed if agreed in scores else ""
+    return agreed if 2 * scores.get(agreed, 0) >= scores[own] else own
+
+
 def text_within(blocks: list[tuple[str, str, bool, int]], path: str) -> str:
     inside = f"{path}/"
     return "\n\n".join(
@@ -188,10 +203,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(html, winner.to_pylist()):
                 blocks = page_blocks(page.as_py() or "")
-                scores = container_scores(blocks)
-                own = best_container(scores)
-                agreed = path is not None and 2 * scores.get(path, 0) >= scores.get(own, 0) > 0
-                texts.append(text_within(blocks, path if agreed else own))
+                texts.append(text_within(blocks, chosen_container(container_scores(blocks), path)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"]
             )

@@ -70,3 +70,16 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert found[9] == "Short but a story."
     assert found[10] == "Short but a story.\n\nSome further text."
+
+
+def test_long_asides_within_an_article_do_not_hide_it(spark):
+    comments = "<div class=comments><p>" + "A reader has much to say. " * 20 + "</p></div>"
+    short = f"<article><p>A short text.</p><blockquote>A quote.</blockquote>{comments}</article><footer>(c)</footer>"
+    links = f"<article><p><a href=x>A linked text</a> here.</p><ul><li><a href=y>More</a></ul>{comments}</article>"
+    long = f"<article><p>{'A sentence of the text. ' * 9}</p></article>"
+    rows = [(1, "http://a.example/", short), (2, "http://b.example/", links)]
+    rows += [(3, "http://c.example/", long), (4, "http://c.example/4", short), (5, "http://c.example/5", links)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert found[1] == found[4] == "A short text.\n\nA quote."
+    assert found[2] == found[5] == "A linked text here.\n\nMore"
