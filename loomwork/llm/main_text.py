@@ -139,20 +139,23 @@ def best_container(scores: dict[str, int]) -> str:
     return max(scores, key=lambda path: (scores[path], path.count("/"), path), default="")
 
 
-def chosen_container(scores: dict[str, int], agreed: str | None) -> str:
-    """The container to extract, given the one that the pages of the host agree on.
+def chosen_containers(scores: dict[str, int], agreed: str | None) -> list[str]:
+    """The containers to extract, given the one that the pages of the host agree on.
 
-    A page without running text of its own, such as a short text full of links, follows the
-    host; if it has nothing there, all of it but the asides is taken.
+    Either that one or the page's own best container may hold only a part of the text, so
+    both are taken, unless the host's has more links than running text on this page. A page
+    without running text of its own, such as a short text full of links, follows the host;
+    if it has nothing there, all of it but the asides is taken.
     """
     own = best_container(scores)
     if scores.get(own, 0) <= 0:
-        return agreed if agreed in scores else ""
-    return agreed if 2 * scores.get(agreed, 0) >= scores[own] else own
+        return [agreed if agreed in scores else ""]
+    return [own, agreed] if scores.get(agreed, 0) > 0 else [own]
 
 
-def text_within(blocks: list[tuple[str, str, bool, int]], path: str) -> str:
-    inside = f"{path}/"
+def text_within(blocks: list[tuple[str, str, bool, int]], paths: list[str]) -> str:
+    """Text of all blocks in any of the containers, without asides, in page order."""
+    inside = tuple(f"{path}/" for path in paths)
     return "\n\n".join(
         text for own, text, aside, _ in blocks if not aside and f"{own}/".startswith(inside)
     )
@@ -162,9 +165,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each whole ``html`` page, to ``pages`` (url, html).
 
     Every page scores its containers and names the best one; per host, the path with the
-    highest total wins and is then used to extract its pages again. A page that has much
-    less text there than in its own best container follows that one: some pages of a host
-    are built differently. Blocks are joined by an empty line. Null html gives empty text;
+    highest total wins and is then used to extract its pages again. Text in a page's own best
+    container is kept too: some pages of a host are built differently, or go on beside the
+    usual container. Blocks are joined by an empty line. Null html gives empty text;
     pages with a null url or no host vote together. A column ``text`` in ``pages`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit(""))
@@ -203,7 +206,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(html, winner.to_pylist()):
                 blocks = page_blocks(page.as_py() or "")
-                texts.append(text_within(blocks, chosen_container(container_scores(blocks), path)))
+                texts.append(text_within(blocks, chosen_containers(container_scores(blocks), path)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"]
             )

@@ -68,8 +68,7 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     rows += [(9, "http://h.example/9", f"<body>{short}</body>"), (10, "http://other.example/", f"<body>{short}</body>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert found[9] == "Short but a story."
-    assert found[10] == "Short but a story.\n\nSome further text."
+    assert found[9] == found[10] == "Short but a story.\n\nSome further text."
 
 
 def test_long_asides_within_an_article_do_not_hide_it(spark):
@@ -83,3 +82,27 @@ def test_long_asides_within_an_article_do_not_hide_it(spark):
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert found[1] == found[4] == "A short text.\n\nA quote."
     assert found[2] == found[5] == "A linked text here.\n\nMore"
+
+
+def test_text_beside_and_around_the_usual_container_is_kept(spark):
+    def div(name, text):
+        return f"<div class={name}><p>{text}</p></div>"
+
+    usual, more = "The first part of it. " * 6, "The second part of it. " * 4
+    links = "<ul><li><a href=x>" + "Another page of this site " * 12 + "</a></ul>"
+    lead = f"<div class=body>{div('lead', usual)}<ul><li><a href=x>See this</a></ul></div>"
+    pages = {
+        "both": f"<article>{div('body', usual)}{div('more', more)}</article>",
+        "apart": f"<article>{div('body', more)}{links}{div('more', usual)}</article>",
+        "around": f"<article>{lead}</article>",
+    }
+    rows = [("usual", f"http://h.example/{i}", f"<article>{div('body', usual * 3)}</article>") for i in range(5)]
+    rows += [(name, "http://h.example/", html) for name, html in pages.items()]
+    rows += [("alone", "http://other.example/", pages["around"])]
+    table = spark.createDataFrame(rows, "name string, url string, html string")
+    found = {r.name: r.text for r in extract_main_text(table).collect()}
+    first, second = usual.strip(), more.strip()
+    assert found["both"] == f"{first}\n\n{second}"
+    assert found["apart"] == f"{second}\n\n{first}"
+    assert found["around"] == f"{first}\n\nSee this"
+    assert found["alone"] == first
