@@ -16,13 +16,14 @@ from loomwork.llm.byte_ids import read_tokenizer
 from loomwork.llm.exact_copies import exact_copy_groups
 from loomwork.llm.language_spans import label_languages, learn_languages
 from loomwork.llm.main_text import extract_main_text
+from loomwork.llm.middle_filling import digest_outputs, frame_texts, move_middles
 from loomwork.llm.ngram_join import link_texts
 from loomwork.llm.piece_merges import encode_pieces
 from loomwork.llm.repeated_lines import drop_repeated_lines
 from loomwork.llm.token_files import read_token_files, write_token_files
 from loomwork.llm.vector_join import link_vectors
 from loomwork.llm.window_packing import pack_documents
-from loomwork.session import new_work_path, read_table
+from loomwork.session import new_work_path, read_table, stage
 
 
 def fold(parts: int):
@@ -108,3 +109,10 @@ def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFram
     """Line counts per document and the checksum of what is left without repeated lines."""
     kept = drop_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def middles_moved_last(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts: where each was cut, and the checksums of the
+    result and of the text put together again from it."""
+    stored = stage(frame_texts(read_table(spark, base, "documents")), "text-frames")
+    return digest_outputs(move_middles(stored))
