@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.backoff_automaton import score_texts
@@ -20,6 +20,7 @@ from loomwork.llm.middle_filling import digest_outputs, frame_texts, move_middle
 from loomwork.llm.ngram_join import link_texts
 from loomwork.llm.piece_merges import encode_pieces
 from loomwork.llm.repeated_lines import drop_repeated_lines
+from loomwork.llm.secret_ownership import PATTERN_KINDS, find_secrets
 from loomwork.llm.token_files import read_token_files, write_token_files
 from loomwork.llm.vector_join import link_vectors
 from loomwork.llm.window_packing import pack_documents
@@ -116,3 +117,27 @@ def middles_moved_last(spark: SparkSession, base: str) -> DataFrame:
     result and of the text put together again from it."""
     stored = stage(frame_texts(read_table(spark, base, "documents")), "text-frames")
     return digest_outputs(move_middles(stored))
+
+
+def credential_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds credentials: counts and a checksum for the kinds with a fixed
+    pattern, and the spans of those together with further ones that only a few owners have."""
+    found = find_secrets(read_table(spark, base, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def places(spans: Column) -> Column:
+        place = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(place, ",")
+
+    def has_pattern(span: Column) -> Column:
+        return span["kind"].isin(*PATTERN_KINDS)
+
+    reported = F.filter("spans", lambda span: has_pattern(span) | (span["status"] == "live"))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(places(F.filter("spans", has_pattern)), 256).alias("base_sha256"),
+        places(reported).alias("spans"),
+    )
