@@ -40,9 +40,13 @@ def first_half(known: dict) -> dict:
 
 
 class SegmentEncoder:
-    """Encodes whole texts to little-endian 32-bit ids and remembers recent segments."""
+    """Encodes whole texts to little-endian 32-bit ids and remembers recent segments.
 
-    def __init__(self, definition: str, remembered: int = 800_000):
+    Spark keeps Python workers between tasks, and with them what an encoder remembers: about
+    30 MB for the default number of segments.
+    """
+
+    def __init__(self, definition: str, remembered: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

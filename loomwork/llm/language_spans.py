@@ -163,12 +163,14 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         kind = pa.list_(
             pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
         )
-        for batch in batches:
-            if len(known) > 500_000:
+        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
+            if len(known) > 200_000:
                 known.clear()
             words: list[np.ndarray] = []
             for text in batch.column(batch.schema.get_field_index("text")):
                 found = _WORD.findall((text.as_py() or "").lower()) if languages else []
+                # Number signs such as ½ count as word characters, but are no letters.
+                found = [word for word in found if word.isalpha() or any(map(str.isalpha, word))]
                 try:
                     places = list(map(known.__getitem__, found))
                 except KeyError:

@@ -87,7 +87,7 @@ class _Model:
             self._refresh()
 
 
-def encode_block(ids: np.ndarray, lane_steps: int = 512) -> bytes:
+def encode_block(ids: np.ndarray, lane_steps: int = 256) -> bytes:
     """Compress ``ids`` (each below ``ID_LIMIT``) into one self-contained block."""
     n = len(ids)
     if n and int(ids.max()) >= ID_LIMIT:
