@@ -50,15 +50,12 @@ def main(argv: list[str] | None = None) -> int:
 
         rows = export_masked_feeds(spark, args.input, args.output).count()
     else:
-        from loomwork.plans.hospital import REPORT_KEYS, hospital_days
-        from loomwork.sources.incremental import incremental_load
+        from loomwork.plans.hospital import hospital_days, load_hospital_reports
 
         source = hospital_days(spark, args.input)
         if args.batch is not None:
             source = source.where(F.col("extract_batch") == args.batch)
-        rows = incremental_load(
-            source, args.output, REPORT_KEYS, batch_col="extract_batch", prune_col="report_date"
-        )
+        rows = load_hospital_reports(source, args.output)
     print(f"{args.job}: {rows} rows")
     return 0
 

@@ -26,7 +26,7 @@ from loomwork.operators.windows import (
     with_row_buckets,
 )
 from loomwork.session import new_work_path, read_table
-from loomwork.sources.files import read_delimited, write_delimited
+from loomwork.sources.files import read_delimited, read_mixed_delimited, write_delimited
 
 # Layout of calendar days in ledger lines.
 LEDGER_DATE_FORMAT = "M/d/yyyy"
@@ -515,6 +515,18 @@ def export_ledger(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
     return read_delimited(spark, out, df.schema, sep=",", header=True, multiline=True)
 
 
+def load_ledger_folder(spark: SparkSession, folder: str, schema: StructType, target: str) -> DataFrame:
+    """Load comma-separated ledger files from several senders into the Parquet table
+    ``target`` and return it.
+
+    Each sender orders its columns as it likes and may leave some out: a value belongs to
+    the column that its own file's header names.
+    """
+    rows = read_mixed_delimited(spark, folder, schema, multiline=True)
+    rows.write.mode("append").parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
 def delimited_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """One append of the ledger to a new CSV folder, read back."""
     return export_ledger(spark, ledger(spark, base), new_work_path(spark, "ledger-csv"))

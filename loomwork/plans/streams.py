@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwork.plans.hospital import HOSPITAL_INCREMENTAL_LOAD_SQL
 from loomwork.plans.ledger import DISTINCT_TXNS_SQL, NET_BALANCE_SIGNED_SQL
 from loomwork.session import new_work_path, path_kind, table_path
 from loomwork.streaming import jobs
@@ -65,7 +64,11 @@ def stream_hospital_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 STREAM_NET_BALANCE_SQL = NET_BALANCE_SIGNED_SQL
 STREAM_TXN_DEDUPE_SQL = DISTINCT_TXNS_SQL
-STREAM_HOSPITAL_INGEST_SQL = HOSPITAL_INCREMENTAL_LOAD_SQL
+STREAM_HOSPITAL_INGEST_SQL = """
+SELECT * EXCLUDE (first_batch) FROM (
+  SELECT *, min(extract_batch) OVER (PARTITION BY hospital_code, report_date) AS first_batch FROM hospital_days)
+WHERE extract_batch = first_batch
+"""
 
 STREAM_REQUEST_STATUS_COUNTS_SQL = """
 SELECT lower(trim(status)) AS status, count(DISTINCT id) AS requests FROM api_requests GROUP BY 1

@@ -90,5 +90,5 @@ def test_jdbc_predicate_split_keeps_the_bag(spark):
     got = jdbc.read_predicates(spark, conn, view, preds)
     assert got.rdd.getNumPartitions() == len(preds) == 4
     assert Counter(map(tuple, got.collect())) == Counter(rows)
-    ordered = jdbc.read_ordered_split(spark, conn, view, ["trade_no", "amount"], 3, numbering="ordered_subquery")
+    ordered = jdbc.read_ordered_split(spark, conn, view, "trade_no", 3, numbering="ordered_subquery")
     assert Counter(map(tuple, ordered.collect())) == Counter(rows) and ordered.columns == ["trade_no", "amount"]

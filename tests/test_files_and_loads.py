@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 
 from loomwork.sources.files import read_delimited, write_delimited
-from loomwork.sources.incremental import VersionedTable, incremental_load, read_csv_target
+from loomwork.sources.incremental import incremental_load, merge_partitions, read_csv_target
 from loomwork.streaming import jobs
 
 # Made-up text with the characters that break naive CSV handling.
@@ -57,15 +57,18 @@ def test_catch_up_load_takes_earliest_extract_per_key(spark):
     assert incremental_load(df, target, ["d"], batch_col="batch") == 3
 
 
-def test_versioned_merge_is_idempotent(spark):
-    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="loomwork-merge-"), "t"))
-    schema = "k string, v int, batch int"
-    b1 = spark.createDataFrame([("a", 1, 1), ("b", 1, 1)], schema)
-    b2 = spark.createDataFrame([("a", 2, 2), ("c", 2, 2)], schema)
-    table.merge(b1, ["k"], "batch")
-    once = sorted(table.merge(b2, ["k"], "batch").collect())
-    again = sorted(table.merge(b2, ["k"], "batch").collect())
-    old = sorted(table.merge(b1, ["k"], "batch").collect())
+def test_merge_is_idempotent(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="loomwork-merge-"), "t")
+    schema = "k string, v int, batch int, part int"
+    b1 = spark.createDataFrame([("a", 1, 1, 7), ("b", 1, 1, 7)], schema)
+    b2 = spark.createDataFrame([("a", 2, 2, 7), ("c", 2, 2, 7)], schema)
+
+    def merged(rows):
+        merge_partitions(path, rows, ["k"], "batch", "part")
+        return sorted(spark.read.parquet(path).drop("part").collect())
+
+    merged(b1)
+    once, again, old = merged(b2), merged(b2), merged(b1)
     assert once == again == old == [("a", 2, 2), ("b", 1, 1), ("c", 2, 2)]
 
 
@@ -191,24 +194,26 @@ def test_single_file_write_and_sql_over_named_tables(spark):
 
 def test_partitioned_merge_rewrites_only_touched_partitions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="loomwork-pmerge-"), "t")
-    table = VersionedTable(spark, path, partition_by="m")
     schema = "k string, m string, v int, batch int"
-    table.merge(spark.createDataFrame([("a", "2024-01", 1, 1), ("b", "2024-02", 1, 1)], schema), ["k"], "batch")
-    table.merge(spark.createDataFrame([("a", "2024-01", 2, 2), ("c", "2024-01", 2, 2)], schema), ["k"], "batch")
-    table.merge(spark.createDataFrame([("a", "2024-01", 2, 2)], schema), ["k"], "batch")
-    parts = sorted(f for f in os.listdir(os.path.join(path, "v=2")) if f.startswith("_part="))
-    assert parts == ["_part=2024-01"]
-    assert sorted(map(tuple, table.read().collect())) == [
+
+    def merge(rows):
+        merge_partitions(path, spark.createDataFrame(rows, schema), ["k"], "batch", "m")
+        return {name: set(os.listdir(os.path.join(path, name))) for name in os.listdir(path) if "=" in name}
+
+    before = merge([("a", "2024-01", 1, 1), ("b", "2024-02", 1, 1)])
+    after = merge([("a", "2024-01", 2, 2), ("c", "2024-01", 2, 2)])
+    merge([("a", "2024-01", 2, 2)])
+    assert before["m=2024-01"] != after["m=2024-01"] and before["m=2024-02"] == after["m=2024-02"]
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "m", "v", "batch").collect())) == [
         ("a", "2024-01", 2, 2), ("b", "2024-02", 1, 1), ("c", "2024-01", 2, 2),
     ]
 
 
-def test_csv_load_respects_files_missing_from_its_key_index(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="loomwork-idx-"), "target")
+def test_load_that_stopped_half_way_is_completed(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="loomwork-stop-"), "target")
     schema = "d string, v int"
     assert incremental_load(spark.createDataFrame([("d1", 1)], schema), target, ["d"]) == 1
-    assert os.path.isdir(os.path.join(target, "_keys"))
-    # A part file written by a run that stopped before updating the key index.
+    # One part file of a run that stopped before writing the others.
     with open(os.path.join(target, "part-99999-stopped.csv"), "w", encoding="utf-8") as fh:
         fh.write("d,v\nd3,3\n")
     batch = spark.createDataFrame([("d1", 9), ("d3", 9), ("d4", 4)], schema)
@@ -268,12 +273,12 @@ def test_status_counts_with_a_resend_horizon(spark):
 
 def test_partitioned_merge_keeps_odd_partition_values(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="loomwork-pmerge-"), "t")
-    table = VersionedTable(spark, path, partition_by="m")
     schema = "k string, m string, v int, batch int"
     rows = [("a", None, 1, 1), ("b", None, 1, 1), ("c", "1/2: x=%", 1, 1), ("d", "1/2: x=%", 1, 1)]
-    table.merge(spark.createDataFrame(rows, schema), ["k"], "batch")
     later = [("a", None, 2, 2), ("c", "1/2: x=%", 2, 2)]
-    merged = table.merge(spark.createDataFrame(later, schema), ["k"], "batch")
+    for batch in (rows, later):
+        merge_partitions(path, spark.createDataFrame(batch, schema), ["k"], "batch", "m")
+    merged = spark.read.schema(schema).parquet(path)
     assert sorted((r.k, r.v) for r in merged.collect()) == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
 
 
@@ -284,3 +289,58 @@ def test_columns_are_read_by_header_name(spark):
     assert (row.a, row.b) == (1, "x")
     with pytest.raises(AnalysisException):
         read_delimited(spark, path, "a int, missing string")
+
+
+def test_folder_of_files_with_different_headers(spark):
+    from loomwork.sources.files import read_mixed_delimited
+
+    path = os.path.join(tempfile.mkdtemp(prefix="loomwork mixed-"), "in box")
+    df = spark.createDataFrame(TRICKY, SCHEMA)
+    write_delimited(df.where("id = 1").select("t", "c", "id", "b", "a"), path)
+    part = next(name for name in os.listdir(path) if name.startswith("part-"))
+    os.rename(os.path.join(path, part), os.path.join(path, "sent {1} + [2].csv"))
+    write_delimited(df.where("id = 2").withColumn("more", df.id), path)
+    write_delimited(df.where("id > 2"), path)
+    write_delimited(df.where("id = 3").select("id", "b").withColumnRenamed("id", "i,d"), path)
+    found = map(tuple, read_mixed_delimited(spark, path, df.schema, multiline=True).collect())
+    assert sorted(found, key=str) == sorted([*TRICKY, (None, None, "line\nbreak", None, None)], key=str)
+
+
+def test_unusable_rating_lines_are_set_aside(spark):
+    from loomwork.plans.movies import load_rating_files
+
+    folder = tempfile.mkdtemp(prefix="loomwork-ratings-")
+    # Made-up rating lines, for the test only.
+    good = ["1::4::3.5", "1::4::3.5", "2::4::4::1700000000", "2::4::4::soon", "3::04::+1::12345678901"]
+    bad = ["::4::3", "1::5::3", "1::4::x", "1::4", "", " 1"]
+    for k, lines in enumerate((good[:2] + bad[:3], good[2:], bad[3:])):
+        with open(os.path.join(folder, f"{k}.txt"), "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    movies = spark.createDataFrame([("4",), ("04",), ("4",), (None,)], "movieid string")
+    target, aside = (os.path.join(tempfile.mkdtemp(), name) for name in ("ratings", "aside"))
+    for _ in range(2):
+        loaded = load_rating_files(spark, folder, movies, target, aside)
+    rows = sorted((r.userid, r.movieid, r.rating, r.rated_at is not None) for r in loaded.collect())
+    assert rows == [("1", "4", 3.5, False)] * 2 + [("2", "4", 4.0, False), ("2", "4", 4.0, True), ("3", "04", 1.0, False)]
+    unusable = spark.read.parquet(aside).collect()
+    assert sorted(r.value for r in unusable) == sorted(bad)
+    assert {r.value: r.reason for r in unusable}["1::5::3"] == "unknown movie"
+
+
+def test_overlap_does_not_depend_on_the_blocks(spark):
+    from loomwork.operators.ratings import most_overlapping
+
+    rows = [(f"m{m}", f"u{u}") for u in range(30) for m in range(25) if (u * m + m) % 5 < 2] + [("m1", None)] * 2
+    pairs = spark.createDataFrame(rows + rows[:9], "m string, u string")
+    raters = {m: {u for n, u in rows if n == m and u} for m, _ in rows}
+    expected = set()
+    for m, own in raters.items():
+        near = [
+            (-len(own & other) / len(own | other), -len(own & other), n)
+            for n, other in raters.items()
+            if n != m and own & other
+        ]
+        for rank, (similarity, common, n) in enumerate(sorted(near)[:4], 1):
+            expected.add((m, rank, n, -common, -similarity))
+    for block_items in (3, 1000):
+        assert set(map(tuple, most_overlapping(pairs, "m", "u", 4, block_items).collect())) == expected
