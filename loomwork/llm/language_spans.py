@@ -35,6 +35,8 @@ SCRIPTS = (
     ("hangul", 0xAC00, 0xD7AF),
 )
 UNKNOWN = "und"
+#: Columns that hold what was found out about a text.
+LABELS = ("lang_pred", "score", "spans")
 _WORD = re.compile(r"[^\W\d_]+")
 RESULT = (
     "lang_pred string, score double, "
@@ -152,7 +154,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Columns of ``docs`` with the names of the results are replaced. Whole
     texts are read; all other columns pass through unchanged.
     """
-    names = [name.split()[0] for name in ("lang_pred", "score", "spans")]
+    names = list(LABELS)
     docs = docs.drop(*names)
 
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.staging import lookup
+from loomwork.llm.staging import free_name, lookup
 from loomwork.session import stage
 
 _TAG = re.compile(
@@ -52,7 +53,8 @@ def page_blocks(html: str) -> list[tuple[str, str, bool, int]]:
     """Blocks of text in page order: container path, text, whether it is an aside, and the
     number of characters in links.
 
-    A path joins the containers' tags, each with its first class name without digits.
+    A path joins the containers' tags, each with its first class name without digits;
+    containers of the same name directly within one another share one part of it.
     Unclosed and stray tags are tolerated; a tag cut off by the end of the page is dropped.
     """
     blocks: list[tuple[str, str, bool, int]] = []
@@ -101,8 +103,11 @@ def page_blocks(html: str) -> list[tuple[str, str, bool, int]]:
                     del stack[depth:]
                     break
         elif not attributes.endswith("/"):
-            path, aside = _describe(name, attributes)
-            stack.append((name, f"{stack[-1][1]}/{path}", stack[-1][2] or aside))
+            part, aside = _describe(name, attributes)
+            path = stack[-1][1]
+            if path.rpartition("/")[2] != part:
+                path = f"{path}/{part}"
+            stack.append((name, path, stack[-1][2] or aside))
     close()
     return blocks
 
@@ -161,56 +166,99 @@ def text_within(blocks: list[tuple[str, str, bool, int]], paths: list[str]) -> s
     )
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``, the main text of each whole ``html`` page, to ``pages`` (url, html).
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
 
-    Every page scores its containers and names the best one; per host, the path with the
-    highest total wins and is then used to extract its pages again. Text in a page's own best
-    container is kept too: some pages of a host are built differently, or go on beside the
-    usual container. Blocks are joined by an empty line. Null html gives empty text;
-    pages with a null url or no host vote together. A column ``text`` in ``pages`` is replaced.
+def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text that is no aside: where it stands, what it is and on which kind of page.
+
+    Pages with the same longest text count as one, so copies of an article don't make it look
+    like text that different pages share.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.drop("text", "page_host", "winner").withColumn("page_host", host)
+    names = ("page_host", "path", "block", "page", "score")
+    kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+    for batch in batches:
+        found: dict[tuple, int] = {}
+        for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            blocks = [block for block in page_blocks(html.as_py() or "") if not block[2]]
+            page = _hash(max((text for _, text, _, _ in blocks), key=lambda t: (len(t), t), default=""))
+            for path, text, _, linked in blocks:
+                found[host, path, _hash(text), page] = len(text) - 2 * linked
+        rows = [(*key, score) for key, score in found.items()]
+        columns = zip(*rows) if rows else [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], list(names))
 
-    def votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[tuple[str, str], int] = defaultdict(int)
-            for name, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                scores = container_scores(page_blocks(html.as_py() or ""))
-                if (path := best_container(scores)) and scores[path] > 0:
-                    found[name, path] += scores[path]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k[0] for k in found], pa.string()),
-                    pa.array([k[1] for k in found], pa.string()),
-                    pa.array(list(found.values()), pa.int64()),
-                ],
-                ["page_host", "path", "votes"],
-            )
 
-    winners = stage(
+def host_containers(pages: DataFrame, shared_by: int = 3) -> DataFrame:
+    """Per ``page_host`` of ``pages`` (page_host, html): ``winner``, the container that holds
+    most running text of all its pages, and ``shared_paths``, where mostly the same texts stand
+    on ``shared_by`` or more different pages, as in footers, whatever their class is called."""
+    texts = (
         pages.select("page_host", "html")
-        .mapInArrow(votes, "page_host string, path string, votes long")
+        .mapInArrow(_votes, "page_host string, path string, block long, page long, score long")
+        .groupBy("page_host", "path", "block", "page")
+        .agg(F.max("score").alias("score"))
+        .groupBy("page_host", "path", "block")
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("score").alias("score"))
+    )
+    repeated = F.sum(F.when(F.col("pages") >= shared_by, F.col("pages")).otherwise(0))
+    paths = texts.groupBy("page_host", "path").agg(
+        F.sum("score").alias("score"), (2 * repeated > F.sum("pages")).alias("shared")
+    )
+    paths = stage(paths, "host-paths")
+    parts = F.split("path", "/")
+    ends = F.sequence(F.lit(2), F.greatest(F.size(parts), F.lit(2)))
+    above = F.transform(ends, lambda end: F.array_join(F.slice(parts, 1, end), "/"))
+    winners = (
+        paths.where("not shared and path != ''")
+        .select("page_host", "score", F.explode(above).alias("path"))
         .groupBy("page_host", "path")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.sum("score").alias("score"))
+        .where("score > 0")
         .groupBy("page_host")
-        .agg(F.max_by("path", F.struct("votes", "path")).alias("winner")),
-        "host-containers",
+        # Of equal containers the innermost wins, so that nothing beside it is read.
+        .agg(F.max_by("path", F.struct("score", F.size(F.split("path", "/")), "path")).alias("winner"))
+    )
+    shared = paths.groupBy("page_host").agg(
+        F.collect_list(F.when(F.col("shared"), F.col("path"))).alias("shared_paths")
+    )
+    return stage(shared.join(winners, "page_host", "left"), "host-containers")
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """Add ``text``, the main text of each whole ``html`` page, to ``pages`` (url, html).
+
+    The pages of a host vote on the container that holds their running text, and on places
+    that hold the same text on different pages. Each page is then extracted again: from the
+    winning container, without those places. Text in a page's own best container is kept too:
+    some pages of a host are built differently, or go on beside the usual container. Blocks
+    are joined by an empty line. Null html gives empty text; pages with a null url or no host
+    vote together. Repeated rows are all returned. A column ``text`` in ``pages`` is replaced,
+    all others are passed on.
+    """
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit(""))
+    pages = pages.drop("text")
+    page_host, winner, shared = (free_name(pages, name) for name in ("page_host", "winner", "shared_paths"))
+    containers = host_containers(pages.select(host.alias("page_host"), "html")).withColumnsRenamed(
+        {"page_host": page_host, "winner": winner, "shared_paths": shared}
     )
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html = batch.column(batch.schema.get_field_index("html"))
-            winner = batch.column(batch.schema.get_field_index("winner"))
+            html, best, common = (batch.column(batch.schema.get_field_index(n)) for n in ("html", winner, shared))
             texts = []
-            for page, path in zip(html, winner.to_pylist()):
-                blocks = page_blocks(page.as_py() or "")
-                texts.append(text_within(blocks, chosen_containers(container_scores(blocks), path)))
+            for page, agreed, places in zip(html, best.to_pylist(), common.to_pylist()):
+                left_out = set(places or ())
+                blocks = [
+                    (path, text, aside or path in left_out, linked)
+                    for path, text, aside, linked in page_blocks(page.as_py() or "")
+                ]
+                texts.append(text_within(blocks, chosen_containers(container_scores(blocks), agreed)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"]
             )
 
-    joined = lookup(pages, winners, "page_host", "left")
+    joined = lookup(pages.withColumn(page_host, host), containers, page_host, "left")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema)
-    return joined.mapInArrow(extracted, f"{fields}, text string").drop("page_host", "winner")
+    return joined.mapInArrow(extracted, f"{fields}, text string").drop(page_host, winner, shared)

@@ -120,8 +120,8 @@ def link_texts(
 
     def signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 grams, starts = ngram_sets(batch.column(1), words)
                 some = np.flatnonzero(np.diff(starts))
                 keys = np.zeros((len(some), bands), np.uint64)

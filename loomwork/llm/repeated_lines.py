@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from loomwork.llm.staging import lookup
+from loomwork.llm.staging import free_name, lookup
 from loomwork.session import stage
 
 _EDGES = " \t\n\x0b\x0c\r"
@@ -17,6 +19,17 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(_EDGES)), upper, upper.lower())
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers, in one pass over each."""
+
+    def kept(text, numbers):
+        gone = set(numbers)
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+
+    return pd.Series([t if d is None else kept(t, d) for t, d in zip(texts, dropped)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_documents`` documents.
 
@@ -31,14 +44,15 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped").withColumn(
         "text", F.coalesce("text", F.lit(""))
     )
-    row = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    text_hash, dropped_lines = (free_name(docs, name) for name in ("text_hash", "dropped_lines"))
+    row = [F.col("doc_id"), F.xxhash64("text").alias(text_hash)]
     lines = (
         docs.select(*row, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("key", line_key(F.col("line")))
         .where("key != ''")
         .select(
             "doc_id",
-            "text_hash",
+            text_hash,
             "line_no",
             F.xxhash64("key").alias("key_a"),
             F.xxhash64(F.lit(1), "key").alias("key_b"),
@@ -56,23 +70,16 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     )
     dropped = stage(
         lookup(lines, frequent, ["key_a", "key_b"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line_no").alias("dropped_lines")),
+        .groupBy("doc_id", text_hash)
+        .agg(F.collect_set("line_no").alias(dropped_lines)),
         "dropped-lines",
     )
-    split = F.split("text", "\n")
-    gone = F.coalesce("dropped_lines", F.array().cast("array<int>"))
+    joined = lookup(docs.withColumn(text_hash, row[1]), dropped, ["doc_id", text_hash], "left")
+    n_lines = F.size(F.split("text", "\n")).cast("long")
+    n_dropped = F.greatest(F.size(dropped_lines), F.lit(0)).cast("long")
     return (
-        lookup(docs.withColumn("text_hash", row[1]), dropped, ["doc_id", "text_hash"], "left")
-        .withColumn("n_lines", F.size(split).cast("long"))
-        .withColumn("n_dropped", F.size(gone).cast("long"))
-        .withColumn(
-            "text",
-            F.when(F.size(gone) == 0, F.col("text")).otherwise(
-                F.array_join(
-                    F.filter(split, lambda line, i: ~F.array_contains(gone, i)), "\n"
-                )
-            ),
-        )
-        .drop("text_hash", "dropped_lines")
+        joined.withColumn("n_lines", n_lines)
+        .withColumn("n_dropped", F.coalesce(n_dropped, F.lit(0)))
+        .withColumn("text", _without_lines("text", dropped_lines))
+        .drop(text_hash, dropped_lines)
     )

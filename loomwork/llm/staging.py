@@ -3,27 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-#: Narrow lookup tables up to this many rows (tens of megabytes) are sent to every executor.
-BROADCAST_ROWS = 500_000
+#: Lookup tables up to this size are sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Size of all values, counting at least 16 bytes for each."""
+    sizes = [F.lit(0)]
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(column), F.lit(0)))
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(F.coalesce(F.size(column), F.lit(0)) * 8)
+    fixed = F.lit(16 * len(df.columns)).cast("long")
+    return df.agg(F.sum(reduce(Column.__add__, sizes, fixed))).first()[0] or 0
 
 
 def lookup(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join a wide table with a staged, narrow one.
 
-    The narrow side is counted first. It is broadcast when it has at most
-    ``BROADCAST_ROWS`` rows, so the wide rows stay where they are; a larger one takes a
-    shuffled join, whose skewed partitions adaptive execution splits.
+    The narrow side is measured first. It is broadcast when its values, long ones and arrays
+    included, take up to ``BROADCAST_BYTES``, so the wide rows stay where they are; a larger
+    one takes a shuffled join, whose skewed partitions adaptive execution splits.
     """
-    if small.count() <= BROADCAST_ROWS:
+    if table_bytes(small) <= BROADCAST_BYTES:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

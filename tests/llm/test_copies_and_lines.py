@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from loomwork.llm import staging
 from loomwork.llm.exact_copies import exact_copy_groups
 from loomwork.llm.repeated_lines import drop_repeated_lines
+from loomwork.llm.staging import lookup, table_bytes
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -53,3 +55,20 @@ def test_repeated_rows_count_as_one_document(spark):
     assert drop_repeated_lines(docs, 3).where("n_dropped > 0").count() == 0
     assert sorted(r.text for r in drop_repeated_lines(docs, 2).collect()) == ["", "a", "a", "b"]
     assert drop_repeated_lines(docs.limit(0), 2).count() == 0
+
+
+def test_a_long_document_of_repeated_lines_takes_one_pass(spark):
+    rows = [(k, "common line\nown\n" * (100_000 if k < 2 else 1), k, k) for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash int, dropped_lines int")
+    found = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert found[0].n_dropped == 200_000 and found[0].text == ""
+    assert {(r.text_hash, r.dropped_lines) for r in found.values()} == {(k, k) for k in range(12)}
+
+
+def test_wide_lookup_tables_are_not_broadcast(spark, monkeypatch):
+    wide = spark.range(100).selectExpr("id", "repeat('x', 5000) AS value", "sequence(0, 99) AS numbers")
+    assert 100 * 5800 <= table_bytes(wide) <= 100 * 5900
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 100 * 5000)
+    big = spark.range(1000)
+    assert "ResolvedHint" not in lookup(big, wide, "id")._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" in lookup(big, wide.select("id"), "id")._jdf.queryExecution().analyzed().toString()

@@ -1,10 +1,11 @@
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 
-from loomwork.llm.main_text import extract_main_text
+from loomwork.llm.main_text import container_scores, extract_main_text, page_blocks
 from loomwork.llm.piece_merges import PieceEncoder, encode_pieces
 
 
@@ -106,3 +107,28 @@ def test_text_beside_and_around_the_usual_container_is_kept(spark):
     assert found["apart"] == f"{second}\n\n{first}"
     assert found["around"] == f"{first}\n\nSee this"
     assert found["alone"] == first
+
+
+def test_places_with_the_same_text_on_a_host_are_left_out(spark):
+    # Class names that say nothing in English, and a page that is there three times.
+    def page(k):
+        article = f"<h1>Title {k}</h1><p>This is the story number {k}, which no other page tells.</p>"
+        return (
+            f"<body><div class=fusszeile>Alle Rechte vorbehalten</div><article>{article}</article>"
+            "<div class=right-rail>Most read this week</div><div class=bottom>All rights reserved</div></body>"
+        )
+
+    rows = [(k, "https://h.example/x", page(min(k, 6)), "a", "b") for k in range(9)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, page_host string, winner string")
+    found = extract_main_text(pages).collect()
+    assert {(r.page_host, r.winner) for r in found} == {("a", "b")} and len(found) == 9
+    for row in found:
+        k = min(row.page_id, 6)
+        assert row.text == f"Title {k}\n\nThis is the story number {k}, which no other page tells."
+
+
+def test_unclosed_containers_take_little_time():
+    started = time.process_time()
+    blocks = page_blocks("<div>a" * 20_000)
+    assert len(blocks) == 20_000 and container_scores(blocks) == {"/div": 20_000}
+    assert time.process_time() - started < 5
