@@ -105,7 +105,7 @@ def traverse(
 
 
 def score_texts(
-    docs: DataFrame, training: str, order: int = 2, share: float = 0.1, batch_tokens: int = 3_000_000
+    docs: DataFrame, training: str, order: int = 2, share: float = 0.5, batch_tokens: int = 3_000_000
 ) -> DataFrame:
     """Score every whole ``text`` under a model of the rows that fulfil ``training`` (SQL).
 
