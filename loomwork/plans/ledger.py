@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.masking import mask_email, mask_phone
-from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space
+from loomwork.functions.parsing import amount_value, round_money, strict_date, strip_space, utc_date
 from loomwork.plans.contacts import duck_email_mask
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
@@ -589,3 +589,65 @@ SELECT customer_no, month, CAST(round(closing - (credits - debits), 2) AS DOUBLE
        CAST(round(closing, 2) AS DOUBLE) AS closing_balance, lines
 FROM c
 """
+
+
+def ledger_restatement(spark: SparkSession, base: str, closing_day: int = 5) -> DataFrame:
+    """Per ledger month: lines and signed total as they stood when the month was closed, and
+    as they stand now that late postings and corrections are in.
+
+    A month closes at 00:00 UTC on day ``closing_day`` (1 to 28) of the next one. Of the
+    versions of a transaction, the last one posted before a given time is valid then. A version
+    whose day can't be read belongs to no month but still replaces earlier ones.
+
+    Only the last version posted between two closes can be valid at any close, so versions
+    are first cut down to one per transaction and closing period, on the map side too.
+    """
+    df = ledger(spark, base)
+    month = F.trunc(strict_date("txn_date", LEDGER_DATE_FORMAT), "month")
+    # The period named by month M runs from the closing day of M to that of the next month.
+    period = F.trunc(F.date_sub(utc_date("posted_at"), closing_day - 1), "month")
+    versions = (
+        df.select(
+            "txn_id",
+            "posted_at",
+            period.alias("_period"),
+            month.alias("month"),
+            signed_amount("txn_type", amount_value("amount")).alias("_signed"),
+        )
+        .groupBy("txn_id", "_period")
+        .agg(F.max_by("month", "posted_at").alias("month"), F.max_by("_signed", "posted_at").alias("_signed"))
+    )
+    replaced = F.lead("_period").over(Window.partitionBy("txn_id").orderBy("_period"))
+    valid = versions.withColumn("_replaced", replaced).where(F.col("month").isNotNull())
+    final = F.col("_replaced").isNull()
+    closed = (F.col("_period") <= F.col("month")) & (final | (F.col("_replaced") > F.col("month")))
+    totals = valid.groupBy("month").agg(
+        F.count_if(closed).alias("closed_lines"),
+        F.sum(F.when(closed, F.col("_signed"))).alias("_closed"),
+        F.count_if(final).alias("final_lines"),
+        F.sum(F.when(final, F.col("_signed"))).alias("_final"),
+    )
+    # Months whose versions have all been replaced within a period are listed too.
+    months = df.select(month.alias("month")).where(F.col("month").isNotNull()).distinct()
+    zero = F.lit(0).cast("decimal(38,8)")
+    return months.join(totals, "month", "left").select(
+        "month",
+        F.coalesce("closed_lines", F.lit(0)).cast("long").alias("closed_lines"),
+        round_money(F.coalesce("_closed", zero)).alias("closed_net"),
+        F.coalesce("final_lines", F.lit(0)).cast("long").alias("final_lines"),
+        round_money(F.coalesce("_final", zero)).alias("final_net"),
+    )
+
+
+LEDGER_RESTATEMENT_SQL = f"""
+WITH v AS (SELECT DISTINCT txn_id, timezone('UTC', posted_at) AS posted, date_trunc('month', {_DAY_SQL})::DATE AS month,
+                  CASE WHEN txn_type = 'debit' THEN -({_AMOUNT_SQL}) ELSE {_AMOUNT_SQL} END AS amt FROM card_txns),
+n AS (SELECT *, lead(posted) OVER (PARTITION BY txn_id ORDER BY posted) AS replaced,
+             month + INTERVAL 1 MONTH + INTERVAL 4 DAYS AS close FROM v),
+f AS (SELECT *, posted < close AND coalesce(replaced >= close, true) AS closed, replaced IS NULL AS final FROM n)
+SELECT month, count(*) FILTER (WHERE closed) AS closed_lines,
+       CAST(round(coalesce(sum(amt) FILTER (WHERE closed), 0), 2) AS DOUBLE) AS closed_net,
+       count(*) FILTER (WHERE final) AS final_lines,
+       CAST(round(coalesce(sum(amt) FILTER (WHERE final), 0), 2) AS DOUBLE) AS final_net
+FROM f WHERE month IS NOT NULL GROUP BY month
+"""

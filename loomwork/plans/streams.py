@@ -59,7 +59,7 @@ def stream_fever_hourly(spark: SparkSession, base: str) -> DataFrame:
 def stream_hospital_ingest(spark: SparkSession, base: str) -> DataFrame:
     """First-extract hospital reports appended by a restartable stream."""
     sink = run_stream(spark, base, "hospital_days", jobs.start_hospital_ingest, "hospital-ingest")
-    return jobs.batches_result(spark, sink)
+    return jobs.hospital_ingest_result(spark, sink)
 
 
 STREAM_NET_BALANCE_SQL = NET_BALANCE_SIGNED_SQL

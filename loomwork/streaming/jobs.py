@@ -19,7 +19,7 @@ from loomwork.functions.parsing import (
 )
 from loomwork.operators.ledger import signed_amount
 from loomwork.session import path_kind
-from loomwork.sources.incremental import latest_per_key
+from loomwork.sources.incremental import earliest_batch_rows, latest_per_key
 
 LATE_AFTER = "2 hours"
 
@@ -239,22 +239,18 @@ REPORT_KEYS = ("hospital_code", "report_date")
 
 
 def hospital_ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that adds, per hospital and day, the rows of its first extract.
+    """A ``foreachBatch`` sink that adds, per hospital and day, the rows of its lowest extract.
 
-    Rows of that extract may arrive in several micro-batches; rows of later extracts are
-    left out once an earlier one has been written."""
+    Rows of that extract may arrive in several micro-batches. Rows of a higher extract than
+    the lowest one known so far are left out."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keys = [F.col(k).alias(f"_{k}") for k in REPORT_KEYS]
-        firsts = batch.select(*keys, "extract_batch", F.lit(1).alias("_rank"))
         known = earlier_batches(batch, sink, batch_id, "report_date")
+        firsts = batch.select(*keys, "extract_batch")
         if known is not None:
-            loaded = known.select(*keys, "extract_batch", F.lit(0).alias("_rank"))
-            firsts = firsts.unionByName(loaded)
-        # What is already written decides; among new keys, the smallest extract.
-        firsts = firsts.groupBy(*[f"_{k}" for k in REPORT_KEYS]).agg(
-            F.min(F.struct("_rank", "extract_batch"))["extract_batch"].alias("_first")
-        )
+            firsts = firsts.unionByName(known.select(*keys, "extract_batch"))
+        firsts = firsts.groupBy(*[f"_{k}" for k in REPORT_KEYS]).agg(F.min("extract_batch").alias("_first"))
         same = F.col("extract_batch").eqNullSafe(F.col("_first"))
         for k in REPORT_KEYS:
             same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
@@ -266,7 +262,13 @@ def hospital_ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
 def start_hospital_ingest(src: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
     """Write first-extract hospital reports, each micro-batch under its own id.
 
-    Extracts are expected in ascending order: rows of a higher extract that has been
-    written stay when a lower one arrives for the same key.
+    Extracts may arrive in any order. The folder is only appended to, so a report that was
+    written before a lower extract of its key arrived stays there; read the folder with
+    ``hospital_ingest_result``, which leaves such reports out.
     """
     return _start_batches(src, hospital_ingest_writer(sink), checkpoint, available_now)
+
+
+def hospital_ingest_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Per hospital and day, every row of the lowest extract that has arrived."""
+    return earliest_batch_rows(batches_result(spark, sink), REPORT_KEYS, "extract_batch")

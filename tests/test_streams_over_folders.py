@@ -15,7 +15,7 @@ from tests.compare import assert_same_bag, duck
 CASES = {
     "card_txns": (jobs.start_txn_dedupe, jobs.batches_result, streams.STREAM_TXN_DEDUPE_SQL),
     "fever_readings": (jobs.start_fever_hourly, jobs.fever_hourly_result, streams.STREAM_FEVER_HOURLY_SQL),
-    "hospital_days": (jobs.start_hospital_ingest, jobs.batches_result, streams.STREAM_HOSPITAL_INGEST_SQL),
+    "hospital_days": (jobs.start_hospital_ingest, jobs.hospital_ingest_result, streams.STREAM_HOSPITAL_INGEST_SQL),
     "card_txns balances": (jobs.start_net_balance, jobs.net_balance_result, streams.STREAM_NET_BALANCE_SQL),
 }
 
@@ -26,12 +26,8 @@ def test_several_files_give_the_batch_answer(spark, sf001, case):
     table = case.split()[0]
     base = tempfile.mkdtemp(prefix="loomwork-folder-")
     rows = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
-    if table == "hospital_days":  # extracts arrive in order; one is spread over two files
-        middle = rows.approxQuantile("extract_batch", [0.5], 0.0)[0]
-        b = F.col("extract_batch")
-        part = F.when(b < middle, 0).when(b > middle, 2).otherwise(F.floor(F.rand(1) * 2))
-    else:
-        part = F.floor(F.rand(1) * 3)
+    # Files hold rows of all dates, so a lower extract of a hospital report may come last.
+    part = F.floor(F.rand(1) * 3)
     rows = rows.withColumn("_part", part).persist()
     for k in range(3):
         own = rows.where(F.col("_part") == k).drop("_part").coalesce(1)
