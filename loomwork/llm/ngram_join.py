@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.llm.components import class_report, connected_components
@@ -91,6 +91,40 @@ def similar_pairs(
             yield np.full(len(j), i), j + i + 1
 
 
+def comparison_groups(shared: DataFrame, block_texts: int) -> DataFrame:
+    """Which texts to compare with each other: ``doc_id, band, key, blocks``.
+
+    ``shared`` has a row for each class in each band group of two or more: class_id, band, key,
+    low (the smallest class there) and n (classes there). Near copies meet in many bands, so
+    it is cheapest to compare all that band groups connect, once (band -1). But where chance
+    hits chain texts that have little in common, what is connected grows with the corpus, and
+    each band group is compared by itself. For each connected part the way is taken that
+    sends fewer texts, counting a group of several blocks once for each.
+    """
+    parts = connected_components(shared.select(F.col("class_id").alias("a"), F.col("low").alias("b")))
+    parts = stage(parts.withColumnRenamed("node", "class_id"), "connected-texts")
+
+    def blocks(n) -> Column:
+        return F.ceil(n / block_texts)
+
+    apart = (
+        shared.where("class_id = low")
+        .join(parts, "class_id")
+        .groupBy("component")
+        .agg(F.sum(F.col("n") * blocks(F.col("n"))).alias("sent_apart"))
+    )
+    sizes = parts.groupBy("component").agg(F.count("*").alias("size")).join(apart, "component")
+    together = F.col("size") * blocks(F.col("size")) <= F.col("sent_apart")
+    sized = stage(parts.join(sizes.withColumn("together", together), "component"), "sized-parts")
+    whole = sized.where("together").select(
+        "class_id", F.lit(-1).alias("band"), F.col("component").alias("key"), blocks(F.col("size")).alias("blocks")
+    )
+    split = shared.join(sized.where("not together").select("class_id"), "class_id").select(
+        "class_id", "band", "key", blocks(F.col("n")).alias("blocks")
+    )
+    return whole.unionByName(split)
+
+
 def link_texts(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -108,9 +142,9 @@ def link_texts(
     texts under one id only the smallest is compared with others.
 
     Documents with equal sets form one class, joined once. The number of bands follows from
-    ``rows`` and the wanted ``recall`` for a pair just similar enough. Each band links its
-    classes to the smallest one, not to each other; the groups this connects are then
-    compared on their full sets, large groups in blocks of ``block_texts``.
+    ``rows`` and the wanted ``recall`` for a pair just similar enough. Classes that meet in a
+    band are compared on their full sets, in the groups that ``comparison_groups`` chooses,
+    large ones in blocks of ``block_texts``.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -160,23 +194,25 @@ def link_texts(
         banded.groupBy("band", "key")
         .agg(F.min("class_id").alias("low"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
     )
-    candidates = banded.join(buckets, ["band", "key"]).select(
-        F.col("class_id").alias("a"), F.col("low").alias("b")
-    )
-    groups = connected_components(candidates)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    shared = stage(banded.join(buckets, ["band", "key"]), "band-groups")
+    # Only groups of a single band need to know in which bands their texts met before.
+    met = F.when(F.col("band") > 0, F.slice("bands", F.lit(1), F.greatest("band", F.lit(1))))
+    block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     placed = stage(
-        groups.join(sizes, "component")
-        .join(classes.select(F.col("class_id").alias("node"), "class_size"), "node")
-        .select(F.col("node").alias("doc_id"), "component", "class_size", "blocks", block.alias("block")),
+        comparison_groups(shared, block_texts)
+        .join(classes.select("class_id", "class_size", "bands"), "class_id")
+        .select(
+            F.col("class_id").alias("doc_id"), "band", "key", "class_size",
+            F.col("blocks").cast("int").alias("blocks"), block.alias("block"), met.alias("met"),
+        ),
         "candidate-groups",
     )
 
+    key = ["band", "key", "first", "second"]
+
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["component", "first", "second"]):
+        for group in sorted_groups(batches, key):
             # A repeated doc_id brings its texts along more than once; one is enough.
             ids = group["doc_id"].to_numpy()
             _, once = np.unique(ids, return_index=True)
@@ -184,12 +220,18 @@ def link_texts(
             ids, weights = group["doc_id"].to_numpy(), group["class_size"].to_numpy()
             blocks = group["block"].to_numpy()
             across = group["first"][0].as_py() != group["second"][0].as_py()
+            met = None
+            if group["band"][0].as_py() > 0:
+                met = group["met"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             grams, starts = ngram_sets(group["text"].combine_chunks(), words)
             n_links, hits = np.zeros(len(ids), np.int64), []
             for a, b in similar_pairs(grams, starts, similarity):
                 if across:  # pairs within a block are counted in the block's own task
                     apart = blocks[a] != blocks[b]
                     a, b = a[apart], b[apart]
+                if met is not None:  # a pair counts in the first band it shares
+                    fresh = (met[a] != met[b]).all(1)
+                    a, b = a[fresh], b[fresh]
                 np.add.at(n_links, a, weights[b])
                 np.add.at(n_links, b, weights[a])
                 hits.append((a.astype(np.int32), b.astype(np.int32)))
@@ -201,13 +243,12 @@ def link_texts(
             )
 
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    key = ["component", "first", "second"]
     found = stage(
         lookup(docs, placed, "doc_id")
         .withColumn("partner", partner)
         .withColumn("first", F.least("block", "partner"))
         .withColumn("second", F.greatest("block", "partner"))
-        .select(*key, "doc_id", "class_size", "block", "text")
+        .select(*key, "doc_id", "class_size", "block", "met", "text")
         .repartition(partitions(spark), *key)
         .sortWithinPartitions(*key, "doc_id", "text")
         .mapInArrow(verified, "class_id long, n_links long, root long"),

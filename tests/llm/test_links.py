@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loomwork.llm.components import connected_components
-from loomwork.llm.ngram_join import bands_for, link_texts
+from loomwork.llm.ngram_join import bands_for, comparison_groups, link_texts
 from loomwork.llm.vector_join import link_vectors
 
 from .conftest import components
@@ -53,6 +53,30 @@ def test_text_links_of_nothing_and_of_repeated_rows(spark, no_docs):
     assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 1, 1, True), (4, 0, 4, True), (4, 0, 4, True)]
 
 
+def test_chained_texts_are_compared_apart_and_near_copies_together(spark):
+    # A chain of 400 texts in which each meets the next in one band, and 30 that meet in 5 bands.
+    rows = [(i + k, i % 7, i, i, 2) for i in range(400) for k in (0, 1)]
+    rows += [(1000 + i, band, 5000, 1000, 30) for i in range(30) for band in range(5)]
+    shared = spark.createDataFrame(rows, "class_id long, band int, key long, low long, n long")
+    groups = {}
+    for r in comparison_groups(shared, 10).collect():
+        groups.setdefault((r.band, r.key, r.blocks), []).append(r.class_id)
+    assert sorted(groups.pop((-1, 1000, 3))) == list(range(1000, 1030))
+    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(400)]
+
+
+def test_text_links_over_long_chains(spark):
+    # Made-up texts: each shares four fifths of its shingles or more with the next ones only.
+    words = [f"w{i}" for i in range(900)]
+    rows = [(i, " ".join(words[i * 6 : i * 6 + 84])) for i in range(120)]
+    sets = [shingles(text) for _, text in rows]
+    linked = [
+        sum(j != i and len(a & b) >= 0.8 * len(a | b) - 1e-9 for j, b in enumerate(sets)) for i, a in enumerate(sets)
+    ]
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), block_texts=4).collect()
+    assert {r.doc_id: (r.n_links, r.component_id) for r in found} == {i: (n, 0) for i, n in enumerate(linked)}
+
+
 def test_bands_reach_the_recall():
     bands = bands_for(0.8, 0.999, 6)
     assert 1 - (1 - 0.8**6) ** bands >= 0.999 > 1 - (1 - 0.8**6) ** (bands - 1)
