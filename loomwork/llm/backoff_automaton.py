@@ -120,19 +120,26 @@ def score_texts(
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"]
-            )
-
-    counted = docs.where("training").select("text").mapInArrow(words, "word long, n long")
-    train_tokens, distinct = (
-        counted.groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first()
+            tokens, counts = word_hashes(batch.column(0))
+            learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), counts)
+            found, n = np.unique(tokens[learned], return_counts=True)
+            # The null word counts the tokens of the other texts.
+            word = pa.array(np.append(found.view(np.int64), 0), mask=np.arange(len(found) + 1) == len(found))
+            n = pa.array(np.append(n, np.count_nonzero(~learned)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([word, n], ["word", "n"])
+
+    counted = docs.select("text", "training").mapInArrow(words, "word long, n long")
+    learned = F.col("word").isNotNull()
+    train_tokens, distinct, all_tokens = (
+        counted.groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .agg(F.sum(F.when(learned, F.col("n"))), F.count("word"), F.sum("n"))
+        .first()
     )
     train_tokens = train_tokens or 0
     total = train_tokens + 0.5 * (distinct + 1)
     # Batches and buckets of n-grams grow in number, not in size.
-    parts = max(partitions(spark), -(-train_tokens // batch_tokens))
+    parts = max(partitions(spark), -(-(all_tokens or 0) // batch_tokens))
     batched = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
     batched = batched.repartition(parts, "batch")
     edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
