@@ -36,6 +36,15 @@ def test_csv_round_trip_is_lossless(spark):
         assert read_delimited(spark, out, df.schema, sep=sep, multiline=True).count() == 8
 
 
+def test_one_large_partition_becomes_several_files(spark):
+    out = tempfile.mkdtemp(prefix="loomwork-csv-")
+    write_delimited(spark.range(450_000).coalesce(1), out)
+    files = [os.path.join(out, name) for name in os.listdir(out) if name.startswith("part-")]
+    rows = sorted(sum(1 for _ in open(file)) - 1 for file in files)
+    assert rows == [50_000, 200_000, 200_000]
+    assert read_delimited(spark, out, "id long", multiline=True).distinct().count() == 450_000
+
+
 def test_incremental_load_is_insert_only_by_key(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="loomwork-inc-"), "target")
     schema = "d string, v int, batch int"
