@@ -353,3 +353,13 @@ def test_overlap_does_not_depend_on_the_blocks(spark):
             expected.add((m, rank, n, -common, -similarity))
     for block_items in (3, 1000):
         assert set(map(tuple, most_overlapping(pairs, "m", "u", 4, block_items).collect())) == expected
+
+
+def test_overlap_shuffles_lists_instead_of_pairs(spark):
+    from loomwork.operators.ratings import most_overlapping
+
+    pairs = spark.createDataFrame([(f"m{m}", f"u{u}") for u in range(2) for m in range(300)], "m string, u string")
+    found = most_overlapping(pairs, "m", "u", 2, 100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "keys=[item" not in plan
+    assert found.where("common = 2 AND similarity = 1").count() == 600
