@@ -8,7 +8,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
+from pyspark.sql.types import StringType, StructField
+
+from loomwork.session import stage
 
 # Texts above this many bytes are told apart by their SHA-256 while they are counted.
 LONG_TEXT_BYTES = 64
@@ -48,50 +50,23 @@ def write_validated(
 
 
 def _comparable(field: StructField) -> Column:
-    """A value as bytes that are equal exactly when the values are; NULL stays NULL."""
+    """A value that groups exactly as the column's values do; NULL stays NULL."""
     value = F.col(f"`{field.name}`")
     if isinstance(field.dataType, StringType):
         data = value.cast("binary")
         digest = F.concat(F.lit("#").cast("binary"), F.unhex(F.sha2(data, 256)))
         short = F.concat(F.lit("=").cast("binary"), data)
         return F.when(F.octet_length(data) > LONG_TEXT_BYTES, digest).otherwise(short)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        value = value + F.lit(0.0).cast(field.dataType)  # -0.0 becomes 0.0
-    elif isinstance(field.dataType, TimestampType):
-        value = F.unix_micros(value)  # local times may occur twice
-    return value.cast("string").cast("binary")
-
+    return value
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column of every table: rows, NULLs, blank texts (only spaces, or empty), exact number
-    of different values, and rows holding the most frequent one.
 
-    Columns hold text, numbers, booleans, dates or timestamps. Each table is read once. Equal
-    values are counted before any exchange, so a value that fills a third of a column is a
-    few rows there, and long texts travel as digests.
-    """
-    cells, names = [], []
-    for table, df in tables.items():
-        columns = []
-        for field in df.schema.fields:
-            text = isinstance(field.dataType, StringType)
-            blank = F.col(f"`{field.name}`").rlike("^ *\\z") if text else F.lit(False)
-            columns.append(
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    _comparable(field).alias("value"),
-                    F.coalesce(blank, F.lit(False)).alias("blank"),
-                )
-            )
-            names.append((table, field.name))
-        if columns:
-            cells.append(df.select(F.lit(table).alias("table_name"), F.explode(F.array(*columns)).alias("cell")))
-    spark = next(iter(tables.values())).sparkSession
-    listed = spark.createDataFrame(names, "table_name string, column_name string")
+def _profile_column(table: str, df: DataFrame, field: StructField) -> DataFrame:
+    """One row with the figures of one column."""
+    text = isinstance(field.dataType, StringType)
+    blank = F.col(f"`{field.name}`").rlike("^ *\\z") if text else F.lit(False)
     counted = (
-        reduce(DataFrame.unionByName, cells)
-        .select("table_name", "cell.*")
-        .groupBy("table_name", "column_name", "value", "blank")
+        df.select(_comparable(field).alias("value"), F.coalesce(blank, F.lit(False)).alias("blank"))
+        .groupBy("value", "blank")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     there = F.col("value").isNotNull()
@@ -102,8 +77,24 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "distinct_values": F.count("value"),
         "top_count": F.max(F.when(there, F.col("n"))),
     }
-    key = ["table_name", "column_name"]
-    profiles = counted.groupBy(*key).agg(*(value.alias(name) for name, value in figures.items()))
-    return listed.join(profiles, key, "left").select(
-        *key, *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in figures)
-    )
+    return counted.agg(
+        *(F.coalesce(value, F.lit(0)).cast("long").alias(name) for name, value in figures.items())
+    ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), *figures)
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of every table: rows, NULLs, blank texts (only spaces, or empty), exact number
+    of different values, and rows holding the most frequent one.
+
+    Columns hold text, numbers, booleans, dates or timestamps. Each column is read and counted
+    by itself, so a task never holds the different values of more than one, and numbers are
+    kept as numbers. Equal values are counted before any exchange, so a value that fills a
+    third of a column is a few rows there, and long texts travel as digests. One table is
+    profiled after the other, as Spark plans a few columns together much faster than all.
+    """
+    profiles = []
+    for table, df in tables.items():
+        columns = [_profile_column(table, df, field) for field in df.schema.fields]
+        if columns:
+            profiles.append(stage(reduce(DataFrame.unionByName, columns), "column-profiles"))
+    return reduce(DataFrame.unionByName, profiles)
