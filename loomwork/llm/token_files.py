@@ -70,29 +70,34 @@ def write_token_files(
     )
 
 
+def decoded_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of blocks, one batch per block; nothing of a block is kept after it."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids = decode_block(row["ids"]).astype("<u4")
+            doc_ids = np.frombuffer(row["doc_ids"], "<i8")
+            lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+            bounds = np.concatenate([[0], np.cumsum(lengths)])
+            # Arrow never lets go of memoryviews made into an array, so it gets the bounds.
+            cuts = pa.array(4 * bounds, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(doc_ids), row["shard"], np.int32)),
+                    pa.array(doc_ids),
+                    pa.array(bounds[:-1] + row["shard_start"]),
+                    pa.array(lengths),
+                    pa.Array.from_buffers(
+                        pa.binary(), len(doc_ids), [None, cuts.buffers()[1], pa.py_buffer(ids)]
+                    ),
+                ],
+                ["shard", "doc_id", "start", "n_tokens", "ids"],
+            )
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode every block under ``path``: doc_id, start (ids of all documents before it),
     n_tokens and ids (little-endian unsigned 32-bit). Damaged blocks raise an error."""
 
-    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = memoryview(decode_block(row["ids"]).astype("<u4").tobytes())
-                doc_ids = np.frombuffer(row["doc_ids"], "<i8")
-                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-                stops = np.cumsum(lengths)
-                starts = stops - lengths
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(doc_ids), row["shard"], np.int32)),
-                        pa.array(doc_ids),
-                        pa.array(starts + row["shard_start"]),
-                        pa.array(lengths),
-                        pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, stops)], pa.binary()),
-                    ],
-                    ["shard", "doc_id", "start", "n_tokens", "ids"],
-                )
-
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row per shard: the shards' totals place them behind one another.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +108,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
     return (
         blocks.mapInArrow(
-            documents, "shard int, doc_id long, start long, n_tokens long, ids binary"
+            decoded_documents, "shard int, doc_id long, start long, n_tokens long, ids binary"
         )
         .join(F.broadcast(bases), "shard")
         .select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
