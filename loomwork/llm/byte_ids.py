@@ -39,49 +39,60 @@ def first_half(known: dict) -> dict:
     return dict(islice(known.items(), len(known) // 2))
 
 
+class _Segments(dict):
+    """The ids of segments as little-endian 32-bit integers, found when first asked for.
+
+    A full memory becomes the older one, from which segments that turn up again are taken
+    over. So frequent ones stay, and rare ones are forgotten.
+    """
+
+    def __init__(self, tokenizer, remembered: int):
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._half = remembered // 2
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, segment: str) -> bytes:
+        found = self._older.get(segment)
+        if found is None:
+            found = array("I", self._ids(segment)).tobytes()
+        self[segment] = found
+        return found
+
+    def _ids(self, segment: str) -> list[int]:
+        if not segment.removeprefix(" ").isalpha():
+            return self._tokenizer.encode(segment, add_special_tokens=False).ids
+        # One unit for the library's merge rules.
+        if segment.isascii():
+            letters = segment.replace(" ", _SPACE)
+        else:
+            letters = segment.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in self._merge(letters)]
+
+    def make_room(self) -> None:
+        if len(self) > self._half:
+            self._older = dict(self)
+            self.clear()
+
+
 class SegmentEncoder:
     """Encodes whole texts to little-endian 32-bit ids and remembers recent segments.
 
     Spark keeps Python workers between tasks, and with them what an encoder remembers: about
-    30 MB for the default number of segments.
+    60 MB for the default number of segments.
     """
 
-    def __init__(self, definition: str, remembered: int = 150_000):
+    def __init__(self, definition: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._merge = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
-        self._remembered = remembered
+        self._known = _Segments(Tokenizer.from_str(definition), remembered)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         segments = [text] if _SEPARATORS.search(text) else _SEGMENT.findall(text)
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, segments))
-        except KeyError:
-            pass
-        if len(known) > self._remembered:
-            self._known = known = first_half(known)
-        mixed = []
-        for segment in dict.fromkeys(segments):
-            if segment in known:
-                continue
-            if segment.removeprefix(" ").isalpha():  # one unit for the library's merge rules
-                if segment.isascii():
-                    letters = segment.replace(" ", _SPACE)
-                else:
-                    letters = segment.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                known[segment] = array("I", [t.id for t in self._merge(letters)]).tobytes()
-            else:
-                mixed.append(segment)
-        for segment, found in zip(
-            mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
-        ):
-            known[segment] = array("I", found.ids).tobytes()
-        return b"".join(map(known.__getitem__, segments))
+        self._known.make_room()
+        return b"".join(map(self._known.__getitem__, segments))
 
 
 @lru_cache(maxsize=1)
