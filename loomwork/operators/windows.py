Running balances shuffle each ledger row once

Symptom: running_customer_balance shuffled about eleven times the ledger's size.
Evidence: Over 2.8 million rows (0.06 GB) it wrote 640 MB and read 725 MB of shuffle data. Rows were dealt out again to count them per hour, to join the counts, to sum and to repeat copies, though no customer was too large for one task.
Fix: Customers with at most two million rows are dealt out once and summed in order. Only larger ones are counted per hour and cut into buckets, and the table of buckets is broadcast; it has about one row per two million ledger rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 437 s, shuffle 6.41 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 4447 -> 1565 s, shuffle 39.44 -> 6.50 GB, spill 0.17 -> 0.00 GB, read 6.11 -> 8.48 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 785 -> 478 s, shuffle 6.22 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.38 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -52,7 +52,7 @@ def running_totals(
     keys: str | Sequence[str] | None,
     order: Sequence[Column | str],
     value: str,
-    bucket: Column,
+    bucket: Column | None,
     sum_col: str = "running_sum",
     count_col: str | None = None,
     reverse: bool = False,
@@ -62,13 +62,22 @@ def running_totals(
     The frame runs from the first row of the group, in ``order``, to the current row;
     with ``reverse`` it runs from the current row to the last. NULL values are skipped;
     the sum is NULL until the first non-NULL value. ``bucket`` must not decrease along
-    ``order`` (for instance a quantile bucket of the first order column).
+    ``order`` (for instance a quantile bucket of the first order column). Without one, each
+    group is summed in one piece, which is cheaper where every group fits in a task.
     """
     keys = _list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     if reverse:
         order_cols = [o.desc_nulls_last() for o in order_cols]
     v = F.col(value)
+    if bucket is None:
+        upto = (
+            Window.partitionBy(*keys)
+            .orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        counted = {count_col: F.count(v).over(upto)} if count_col else {}
+        return df.withColumns({sum_col: F.sum(v).over(upto)} | counted)
     tagged = df.withColumn("_w_bucket", bucket)
 
     # Per-(group, bucket) totals; a tiny table after partial aggregation.
@@ -286,24 +295,28 @@ def with_row_buckets(
     """Add a bucket number that follows ``ts`` within each key and changes about every
     ``bucket_rows`` rows, for skew-safe windows.
 
-    Rows are counted per key and hour; the running count decides each hour's bucket, so
-    an hour is never cut. Only hours past a key's first bucket are joined back, a table
-    that is empty unless some key holds more than ``bucket_rows`` rows. A NULL ``ts``
-    sorts first and falls into bucket 0.
+    Keys with at most ``bucket_rows`` rows aren't cut and get bucket 0. Only the rows of
+    larger keys are counted per hour; the running count decides each hour's bucket, from 1
+    on, so an hour is never cut. A NULL ``ts`` sorts first.
+
+    Both tables that are broadcast have about one row per ``bucket_rows`` rows of ``df`` at
+    most, and none unless some key is that large.
     """
-    hour = F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000))
+    hour = F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)), F.lit(-(10**10)))
+    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w_rows")).where(F.col("_w_rows") > bucket_rows)
     before = Window.partitionBy(key).orderBy("_w_hour").rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        df.groupBy(key, hour.alias("_w_hour"))
+    earlier = F.coalesce(F.sum("_w_rows").over(before), F.lit(0))
+    buckets = (
+        df.join(F.broadcast(large.select(key)), key, "left_semi")
+        .groupBy(key, hour.alias("_w_hour"))
         .agg(F.count(F.lit(1)).alias("_w_rows"))
-        .select(key, "_w_hour", F.floor(F.sum("_w_rows").over(before) / bucket_rows).cast("int").alias(out))
-        .where(F.col(out) > 0)
+        .select(F.col(key).alias("_w_key"), "_w_hour", (F.floor(earlier / bucket_rows) + 1).cast("int").alias(out))
+        .groupBy("_w_key", out)
+        .agg(F.min("_w_hour").alias("_w_from"), F.max("_w_hour").alias("_w_to"))
     )
-    return (
-        df.withColumn("_w_hour", hour)
-        .join(later, [key, "_w_hour"], "left")
-        .withColumn(out, F.coalesce(out, F.lit(0)))
-        .drop("_w_hour")
+    held = (F.col(key) == F.col("_w_key")) & hour.between(F.col("_w_from"), F.col("_w_to"))
+    return df.join(F.broadcast(buckets), held, "left").select(
+        *df.columns, F.coalesce(out, F.lit(0)).alias(out)
     )
 
 

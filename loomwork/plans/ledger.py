@@ -31,6 +31,9 @@ from loomwork.sources.files import read_delimited, read_mixed_delimited, write_d
 # Layout of calendar days in ledger lines.
 LEDGER_DATE_FORMAT = "M/d/yyyy"
 
+# Running balances add up amounts to six decimals.
+BALANCE_TYPE = "decimal(38,6)"
+
 # SQL fragments shared by the equivalent SQL below: the parsed amount and the strict day.
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
@@ -304,40 +307,51 @@ def running_customer_balance(
 ) -> DataFrame:
     """Running signed balance on each ledger row, per customer in posting order.
 
-    Copies (rows equal in posting time and id) are collapsed to one row with a count
-    by a map-side combined aggregation, so a large group of copies is never sorted in
-    one task. Each customer's rows are cut into buckets of about ``bucket_rows``, which
-    follow the posting time and are chained by carried totals. Each collapsed row is then
-    expanded back to its copies, the k-th copy adding k times the amount.
+    The rows of a customer with at most ``bucket_rows`` rows are summed in one task, after
+    a single shuffle. Larger customers are cut into buckets of about that size, which follow
+    the posting time and are chained by carried totals. Their copies (rows equal in posting
+    time and id) are collapsed to one row with a count by a map-side combined aggregation,
+    so a large group of copies is never sorted in one task, and expanded again afterwards,
+    the k-th copy adding k times the amount.
     """
-    signed = signed_amount("txn_type", amount_value("amount"))
+    signed = signed_amount("txn_type", amount_value("amount")).alias("_signed")
+    rows = with_row_buckets(
+        ledger(spark, base).where(F.col("customer_no").isNotNull()), "customer_no", "posted_at", bucket_rows
+    )
+    order = ["posted_at", "txn_id"]
+
+    # Dealt out before the summed value is derived, so that only one amount is shuffled.
+    whole = (
+        rows.where(F.col("_time_bucket") == 0)
+        .select("txn_id", "customer_no", "posted_at", signed)
+        .repartition("customer_no")
+        .withColumn("_v", F.col("_signed").cast(BALANCE_TYPE))
+    )
+    balances = running_totals(whole, "customer_no", order, "_v", None, sum_col="_balance")
+
     collapsed = (
-        ledger(spark, base)
-        .where(F.col("customer_no").isNotNull())
-        .groupBy("customer_no", "posted_at", "txn_id", signed.alias("_signed"))
+        rows.where(F.col("_time_bucket") > 0)
+        .groupBy("customer_no", "_time_bucket", *order, signed)
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_v", F.col("_signed") * F.col("_copies"))
+        .withColumn("_v", (F.col("_signed") * F.col("_copies")).cast(BALANCE_TYPE))
     )
-    bucketed = with_row_buckets(collapsed, "customer_no", "posted_at", bucket_rows, "_time_bucket")
     running = running_totals(
-        bucketed, "customer_no", ["posted_at", "txn_id"], "_v", F.col("_time_bucket"),
-        sum_col="_end", count_col="_present",
-    )
-    # The running sum just before this group: NULL when no amount came earlier.
-    here = F.when(F.col("_v").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    before = F.when(F.col("_present") - here > 0, F.col("_end") - F.coalesce("_v", F.lit(0)))
-    copies = expand_copies(
-        running.withColumn("_before", before), "_copies", "_k", spread_by=["posted_at", "txn_id"]
+        collapsed, "customer_no", order, "_v", F.col("_time_bucket"), sum_col="_end"
     )
-    at_copy = F.when(F.col("_signed").isNull(), F.col("_before")).otherwise(
-        F.coalesce("_before", F.lit(0)) + F.col("_signed") * F.col("_k")
+    copies = expand_copies(running, "_copies", "_k", spread_by=order)
+    # The sum at the end of a group of copies, less the copies still to come.
+    at_copy = F.when(F.col("_signed").isNull(), F.col("_end")).otherwise(
+        F.col("_end") - F.col("_v") + F.col("_signed") * F.col("_k")
     )
-    return copies.select(
-        "txn_id",
-        "customer_no",
-        "posted_at",
-        F.col("_signed").cast("double").alias("signed_amount"),
-        round_money(at_copy).alias("running_balance"),
+    columns = ["txn_id", "customer_no", "posted_at", "_signed", "_balance"]
+    return (
+        balances.select(*columns)
+        .unionByName(copies.withColumn("_balance", at_copy).select(*columns))
+        .select(
+            *columns[:3],
+            F.col("_signed").cast("double").alias("signed_amount"),
+            round_money("_balance").alias("running_balance"),
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -124,7 +125,6 @@ def test_plain_frame_and_shift_operators(spark):
 
 def test_row_buckets_follow_time_and_row_counts(spark):
     import datetime as dt
-    from collections import Counter
 
     from loomwork.operators.windows import with_row_buckets
 
@@ -163,3 +163,68 @@ def test_group_medians_are_exact(spark):
     found = {r.k: (r["rows"], r.twice_median) for r in group_medians(df, "k", "v").collect()}
     assert found == {k: (len(vs), 2 * statistics.median(vs)) for k, vs in groups.items()}
 
+
+
+def _odd_ledger(spark):
+    """A folder with made-up ledger rows: copies, missing customers, odd amounts and kinds."""
+    import datetime as dt
+    import os
+    import tempfile
+
+    t0 = dt.datetime(2024, 1, 1)
+    amounts = ["5.00", " 2.5 ", None, "", "n/a", "1e2", "-3"]
+    kinds = ["debit", "credit", None, "Debit"]
+    rows = [
+        (i, [7, 7, 7, 8, None][i % 5], "c", "1/1/2024", "x", kinds[i % 4], amounts[i % 7], t0 + dt.timedelta(minutes=40 * (i // 2)), None)
+        for i in range(60)
+    ]
+    rows += rows[:20] + [rows[5]] * 9
+    schema = ("txn_id long, customer_no long, card_type string, txn_date string, category string, "
+              "txn_type string, amount string, posted_at timestamp, memo string")
+    base = tempfile.mkdtemp(prefix="loomwork-ledger-")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, "card_txns.parquet"))
+    return base
+
+
+def test_running_balance_of_odd_rows_is_the_same_in_one_piece_and_in_buckets(spark):
+    from loomwork.plans.ledger import running_customer_balance
+
+    base = _odd_ledger(spark)
+    whole = [tuple(r) for r in running_customer_balance(spark, base).collect()]
+    rows = spark.read.parquet(f"{base}/card_txns.parquet").where("customer_no is not null").collect()
+    value = {"5.00": 5, " 2.5 ": 2.5, "1e2": 100, "-3": -3}
+    want, total = [], {}
+    for r in sorted(rows, key=lambda r: (r.posted_at, r.txn_id)):
+        v = value.get(r.amount)
+        signed = v if v is None or r.txn_type != "debit" else -v
+        if signed is not None:
+            total[r.customer_no] = total.get(r.customer_no, 0) + signed
+        want.append((r.txn_id, r.customer_no, r.posted_at, signed, total.get(r.customer_no)))
+    assert Counter(whole) == Counter(want)
+    # Customer 8 stays in one piece, customer 7 is cut.
+    cut = [tuple(r) for r in running_customer_balance(spark, base, bucket_rows=20).collect()]
+    assert Counter(cut) == Counter(want)
+
+
+def test_running_balance_shuffles_ledger_rows_once(spark, sf0001):
+    from loomwork.plans.ledger import running_customer_balance
+
+    df = running_customer_balance(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_row_buckets_leave_rows_without_a_key_uncut(spark):
+    import datetime as dt
+
+    from loomwork.operators.windows import with_row_buckets
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(None, t0 + dt.timedelta(hours=i)) for i in range(50)] + [(7, None)] * 12
+    rows += [(7, t0 + dt.timedelta(hours=i)) for i in range(50)]
+    found = with_row_buckets(spark.createDataFrame(rows, "k long, ts timestamp"), "k", "ts", 10, "b").collect()
+    assert len(found) == len(rows)
+    assert {r.b for r in found if r.k is None} == {0}
+    first = {r.b for r in found if r.k == 7 and r.ts is None}
+    assert len(first) == 1 and first.pop() <= min(r.b for r in found if r.k == 7)
