Language identification scores new words together

Symptom: op2_language_id took 942 CPU seconds a GB, 913 of them in Python.
Evidence: A profile over 6,000 documents put 60 % of the time into scoring new words one by one with small arrays, and much of the rest into looking at the words of each text several times.
Fix: The new words of up to 1,000 texts are collected in one pass and added up together, one trigram per step. Whether a word has a letter is checked once per word instead of at each place.
Effect: at 0.6 GB of input CPU 774 -> 496 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6130 -> 3298 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 136 -> 75 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 328 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,7 +8,10 @@ every switch, labels runs of words. A text's language is the one with the most l
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,7 @@ RESULT = (
 )
 
 
+@cache
 def script_of(letter: str) -> str:
     code = ord(letter)
     return next((name for name, first, last in SCRIPTS if first <= code <= last), "other")
@@ -68,19 +72,36 @@ class LanguageModel:
             scripts.setdefault(script_of(gram[1]), np.zeros(len(place)))[place[lang]] += n
             totals[place[lang]] += n
         spread = totals + 0.5 * (len(counts) + 1)
-        self.unseen = np.log(0.5 / spread) if len(place) else totals
-        self.weights = {g: np.log((c + 0.5) / spread) for g, c in counts.items()}
+        # A row of weights per known trigram, and the last one for all others.
+        self.rows = {gram: row for row, gram in enumerate(counts)}
+        unseen = np.log(0.5 / spread) if len(place) else totals
+        self.weights = np.array([*(np.log((c + 0.5) / spread) for c in counts.values()), unseen])
         self.scripts = {s: c >= 0.02 * totals for s, c in scripts.items()}
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-probability of a lower-case word per language; impossible ones are far below."""
-        allowed = self.scripts.get(script_of(word[0]))
-        if allowed is None or not allowed.any():
-            return np.zeros(len(self.languages))  # a script that no learned language uses
-        edged, scores = f" {word} ", np.zeros(len(self.languages))
-        for i in range(len(word)):
-            scores = scores + self.weights.get(edged[i : i + 3], self.unseen)
-        return np.where(allowed, scores - scores.max(), -1000.0)
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log-probability of lower-case words (rows) per language; impossible ones are far below.
+
+        All words are added up together, one trigram per step, longest first.
+        """
+        words_by_length = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        lengths = np.array([len(words[i]) for i in words_by_length], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        grams: list[int] = []
+        for i in words_by_length:
+            edged = f" {words[i]} "
+            grams += [self.rows.get(edged[k : k + 3], -1) for k in range(len(words[i]))]
+        rows, sums = np.array(grams, np.int64), np.zeros((len(words), len(self.languages)))
+        for step in range(lengths.max(initial=0)):
+            m = np.searchsorted(-lengths, -step)
+            sums[:m] += self.weights[rows[starts[:m] + step]]
+        scores = np.empty_like(sums)
+        scores[words_by_length] = sums
+        unused = np.zeros(len(self.languages), bool)
+        allowed = np.array([self.scripts.get(script_of(word[0]), unused) for word in words])
+        allowed = allowed.reshape(scores.shape)
+        scores = np.where(allowed, scores - scores.max(axis=1, keepdims=True), -1000.0)
+        scores[~allowed.any(axis=1)] = 0.0  # a script that no learned language uses
+        return scores.astype(np.float32)
 
 
 def viterbi(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty: float):
@@ -159,39 +180,35 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = model.languages
-        known: dict[str, int] = {}
-        table = np.zeros((1024, len(languages)), np.float32)
-        size = np.zeros(1024, np.int64)
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__  # a new word gets the next row of the table
+        table = np.zeros((0, len(languages)), np.float32)
+        size = np.zeros(0, np.int64)
         kind = pa.list_(
             pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
         )
         for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
             if len(known) > 200_000:
                 known.clear()
+                table, size = table[:0], size[:0]
             words: list[np.ndarray] = []
             for text in batch.column(batch.schema.get_field_index("text")):
                 found = _WORD.findall((text.as_py() or "").lower()) if languages else []
-                # Number signs such as ½ count as word characters, but are no letters.
-                found = [word for word in found if word.isalpha() or any(map(str.isalpha, word))]
-                try:
-                    places = list(map(known.__getitem__, found))
-                except KeyError:
-                    for word in found:
-                        if word not in known:
-                            known[word] = k = len(known)
-                            if k == len(table):
-                                table = np.concatenate([table, np.zeros_like(table)])
-                                size = np.concatenate([size, np.zeros_like(size)])
-                            table[k], size[k] = model.word_scores(word), len(word)
-                    places = list(map(known.__getitem__, found))
-                words.append(np.array(places, np.int32))
-            lengths = np.array([len(w) for w in words], np.int64)
-            starts = np.cumsum(lengths) - lengths
+                words.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
+            new = list(islice(known, len(table), None))
+            parts = [new[k : k + 10_000] for k in range(0, len(new), 10_000)]
+            table = np.concatenate([table, *map(model.word_scores, parts)])
+            # Number signs such as ½ count as word characters, but are no letters.
+            letters_in = [len(w) if w.isalpha() or any(map(str.isalpha, w)) else 0 for w in new]
+            size = np.concatenate([size, np.array(letters_in, np.int64)])
             flat = np.concatenate(words) if words else np.zeros(0, np.int32)
+            owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+            flat, owner = flat[size[flat] > 0], owner[size[flat] > 0]
+            lengths = np.bincount(owner, minlength=len(words))
+            starts = np.cumsum(lengths) - lengths
             labels = viterbi(table[flat], starts, lengths, model.switch_penalty)
             letters = size[flat]
             # Letters per text and language.
-            owner = np.repeat(np.arange(len(words)), lengths)
             wide = max(1, len(languages))
             sums = np.bincount(owner * wide + labels, letters, len(words) * wide)
             sums = sums.reshape(len(words), wide)

@@ -29,6 +29,42 @@ def test_viterbi_finds_the_best_labelling():
         assert value(labels[start : start + n]) == pytest.approx(best, abs=1e-4)
 
 
+def test_words_scored_together_equal_plain_sums():
+    grams = [("en", " th", 3), ("en", "the", 3), ("en", "he ", 2), ("de", " de", 4), ("de", "der", 4), ("ru", " до", 5)]
+    model = LanguageModel(grams)
+    totals, distinct = {"de": 8, "en": 8, "ru": 5}, 6
+    counts = {(lang, gram): n for lang, gram, n in grams}
+    words = ["the", "x", "дом", "der", "家", "thethethe", "½", "the"]
+    scores = model.word_scores(words)
+    for word, row in zip(words, scores):
+        scripts = {"д": ["ru"], "家": []}.get(word[0], ["de", "en"])
+        edged = f" {word} "
+        plain = {
+            lang: sum(
+                math.log((counts.get((lang, edged[i : i + 3]), 0) + 0.5) / (total + 0.5 * (distinct + 1)))
+                for i in range(len(word))
+            )
+            for lang, total in totals.items()
+        }
+        best = max(plain.values())
+        want = [(plain[k] - best if k in scripts else -1000) if scripts else 0 for k in model.languages]
+        assert row.tolist() == pytest.approx(want, abs=1e-5)
+
+
+def test_labels_do_not_depend_on_the_texts_before(spark):
+    model = LanguageModel([("en", " th", 3), ("en", "the", 3), ("de", " de", 4), ("de", "der", 4)], 1)
+    texts = ["the the ½ der der der", "½ 5 ²", None, "", "THE the", "der " * 50, "the"]
+    rows = [(i, texts[i % 7] if i % 3 else f"the w{'abcdefgh'[i % 8] * (i % 40)} der der") for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    found = {r.doc_id: tuple(r)[1:] for r in label_languages(docs, model).collect()}
+    by_text = {}
+    assert len(found) == len(rows)
+    for text, *labels in found.values():
+        assert by_text.setdefault(text, labels) == labels
+    assert by_text["½ 5 ²"] == by_text[None] == by_text[""] == ["und", 0.0, []]
+    assert [tuple(s) for s in by_text[texts[0]][2]] == [("en", 0, 2), ("de", 2, 3)]
+
+
 def test_held_out_languages(spark, sf001):
     found = document_languages(spark, sf001).join(read_table(spark, sf001, "documents"), "doc_id")
     right = found.where("held_out and lang is not null").agg(
