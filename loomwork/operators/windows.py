Unusual debits are found without joining medians back

Symptom: unusual_debits shuffled about seven times the ledger's size.
Evidence: Over 2.8 million rows (0.06 GB) it wrote 390 MB and read 442 MB of shuffle data. The latest postings were found twice, for the medians and for the debits, and the medians took five more shuffles and a join.
Fix: Debits are dealt out by customer once, and the median is taken beside them there. Only customers with over 500,000 ledger rows, at most one per 500,000 rows, have their medians counted in parts and joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 598 s, shuffle 3.96 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 446 -> 336 MB; at 6 GB of input CPU 3022 -> 2345 s, shuffle 24.17 -> 16.09 GB, spill 0.25 -> 0.00 GB, read 6.21 -> 6.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 1179 -> 1511 MB; with hot keys, at 1 GB of input CPU 675 -> 554 s, shuffle 3.72 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 613 -> 504 MB.

@@ -343,3 +343,18 @@ def group_medians(df: DataFrame, key: str, value: str) -> DataFrame:
         .groupBy(key, "rows")
         .agg(F.sum(F.col(value) * F.col("_times")).alias("twice_median"))
     )
+
+
+def with_group_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Each row with the figures of ``group_medians`` for its group: ``rows, twice_median``.
+
+    Rows are dealt out once and a group is ranked in one piece, which is cheaper than a join
+    with the medians where every group fits in a task.
+    """
+    ranks = Window.partitionBy(key).orderBy(value)
+    group = ranks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = df.withColumns({"_rank": F.row_number().over(ranks), "rows": F.count(F.lit(1)).over(group)})
+    lower = (F.col("_rank") == F.shiftright(F.col("rows") + 1, 1)).cast("int")
+    upper = (F.col("_rank") == F.shiftright("rows", 1) + 1).cast("int")
+    middle = F.col(value) * (lower + upper)
+    return ranked.withColumn("twice_median", F.sum(middle).over(group)).drop("_rank")

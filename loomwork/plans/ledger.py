@@ -17,12 +17,13 @@ from loomwork.functions.parsing import amount_value, round_money, strict_date, s
 from loomwork.plans.contacts import duck_email_mask
 from loomwork.operators.ledger import balance_pivot, balance_signed, pivot_sums, signed_amount
 from loomwork.operators.quality import first_failure, write_validated
-from loomwork.operators.relational import dedupe_by_key, distinct_rows
+from loomwork.operators.relational import dedupe_by_key, distinct_rows, groups_having
 from loomwork.operators.windows import (
     expand_copies,
     group_medians,
     running_totals,
     top_ranked,
+    with_group_medians,
     with_row_buckets,
 )
 from loomwork.session import new_work_path, read_table
@@ -367,12 +368,16 @@ FROM t
 
 
 def unusual_debits(
-    spark: SparkSession, base: str, factor: int = 50, least_rows: int = 10
+    spark: SparkSession, base: str, factor: int = 50, least_rows: int = 10, task_rows: int = 500_000
 ) -> DataFrame:
     """Debits of more than ``factor`` times the customer's median debit, for customers
     with at least ``least_rows`` debits.
 
     Corrected ledger rows count as corrected. Amounts are compared as exact decimals.
+
+    The debits of a customer are ranked in one task, unless the ledger has more than
+    ``task_rows`` rows of that customer. The medians of those few customers are counted in
+    parts and joined.
     """
     debits = (
         txn_latest_by_id(spark, base)
@@ -380,10 +385,16 @@ def unusual_debits(
         .select("txn_id", "customer_no", "category", "posted_at", amount_value("amount").alias("_amount"))
         .where(F.col("_amount") > 0)
     )
-    medians = group_medians(debits, "customer_no", "_amount").where(F.col("rows") >= least_rows)
+    # At most one customer per task_rows ledger rows.
+    large = groups_having(ledger(spark, base), "customer_no", "customer_no", above=task_rows)
+    in_parts = F.col("customer_no").isin([r.customer_no for r in large.collect()])
+    cut = debits.where(in_parts)
+    rated = with_group_medians(debits.where(~in_parts), "customer_no", "_amount").unionByName(
+        cut.join(group_medians(cut, "customer_no", "_amount"), "customer_no")
+    )
     # Twice the median is the sum of the two middle amounts, which needs no rounding.
     return (
-        debits.join(medians, "customer_no")
+        rated.where(F.col("rows") >= least_rows)
         .where(F.col("_amount") * 2 > F.col("twice_median") * factor)
         .select(
             "txn_id",

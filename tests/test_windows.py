@@ -228,3 +228,58 @@ def test_row_buckets_leave_rows_without_a_key_uncut(spark):
     assert {r.b for r in found if r.k is None} == {0}
     first = {r.b for r in found if r.k == 7 and r.ts is None}
     assert len(first) == 1 and first.pop() <= min(r.b for r in found if r.k == 7)
+
+
+def test_medians_beside_rows_equal_the_medians_of_groups(spark):
+    from decimal import Decimal
+
+    from loomwork.operators.windows import group_medians, with_group_medians
+
+    rnd = random.Random(5)
+    rows = [(k, Decimal(rnd.choice([1, 5, rnd.randint(1, 10**6)])) / 100) for k in range(1, 30) for _ in range(k)]
+    df = spark.createDataFrame(rows, "k int, v decimal(28,8)")
+    beside = with_group_medians(df, "k", "v")
+    assert Counter((r.k, r.v) for r in beside.collect()) == Counter(rows)
+    found = beside.select("k", "rows", "twice_median").distinct()
+    assert sorted(found.collect()) == sorted(group_medians(df, "k", "v").collect())
+    assert found.schema["twice_median"].dataType == group_medians(df, "k", "v").schema["twice_median"].dataType
+
+
+def test_unusual_debits_of_odd_rows(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from loomwork.plans.ledger import unusual_debits
+
+    t0 = dt.datetime(2024, 1, 1)
+    later = t0 + dt.timedelta(days=1)
+
+    def row(i, customer, amount, kind="debit", at=t0):
+        return (i, customer, "c", "1/1/2024", f"x{i}", kind, amount, at, None)
+
+    # Made-up ledger rows: customers 1 and 2 usually spend 2, customer 3 has too few debits.
+    rows = [row(i, 1 + i % 2, "2") for i in range(40)] + [row(50 + i, 3, "2") for i in range(8)]
+    rows += [row(100, 1, " 100.01 "), row(101, 1, "100"), row(102, 2, "500"), row(103, 3, "900"), row(104, None, "900")]
+    rows += [row(105, 1, "900", "credit"), row(106, 1, None), row(107, 1, "n/a"), row(108, 1, "-900"), row(109, 2, "0")]
+    # Corrected later: to a usual amount, to an unusual one, and to another customer.
+    rows += [row(110, 1, "900"), row(110, 1, "2", at=later), row(111, 2, "2"), row(111, 2, "700", at=later)]
+    rows += [row(112, 1, "800"), row(112, 2, "800", at=later), row(102, 2, "500")]
+    schema = ("txn_id long, customer_no long, card_type string, txn_date string, category string, "
+              "txn_type string, amount string, posted_at timestamp, memo string")
+    base = tempfile.mkdtemp(prefix="loomwork-ledger-")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, "card_txns.parquet"))
+    want = [(100, 1, "x100", t0, 100.01, 2.0), (102, 2, "x102", t0, 500.0, 2.0)]
+    want += [(111, 2, "x111", later, 700.0, 2.0), (112, 2, "x112", later, 800.0, 2.0)]
+    # All customers in one piece; customer 1 in parts; all of them in parts.
+    for task_rows in (500_000, 27, 1):
+        assert sorted(map(tuple, unusual_debits(spark, base, task_rows=task_rows).collect())) == want
+
+
+def test_unusual_debits_shuffle_rows_by_transaction_and_by_customer_only(spark, sf0001):
+    from loomwork.plans.ledger import unusual_debits
+
+    df = unusual_debits(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan and plan.count("Exchange hashpartitioning") == 2
